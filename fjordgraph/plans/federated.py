@@ -18,6 +18,7 @@ from ..operators.series import Bounds, attach_series, series_stats
 from ..operators.templates import Iri
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, Namespace
 from .context import WeatherContext, load_context
+from .sql_parts import NS, VALID_STATIONS_CTE
 
 DEFAULT_WINDOW = (datetime(2026, 3, 10), datetime(2026, 3, 20))
 DEFAULT_PLAUSIBLE = (-60.0, 60.0)
@@ -133,9 +134,11 @@ def selected_sensor_points(
     ctx = load_context(spark, base_dir, ns)
     ns = ctx.ns
     iri = ns.term(ctx.measurand(measurand).iri)
-    bindings = match(ctx.graph, station_patterns(ns, station_type)[:1] + [
-        (Var("station"), ns.station_type, Iri(ns.station_type_prefix + station_type))
-    ] + sensor_series_patterns(ns, iri)).select("sensor", "external_id", "resource")
+    pats = [
+        (Var("station"), RDF_TYPE, Iri(ns.weather_station)),
+        (Var("station"), ns.station_type, Iri(ns.station_type_prefix + station_type)),
+    ]
+    bindings = match(ctx.graph, pats + sensor_series_patterns(ns, iri)).select("sensor", "external_id", "resource")
     points = attach_series(bindings, ctx.series(), resources=(measurand,))
     return points.select("sensor", "timestamp", "value")
 
@@ -177,3 +180,61 @@ def federated_stats_by_station_type(spark: SparkSession, base_dir: str, ns: Name
         F.col("points").cast("long").alias("points"),
         "avg_value", "min_value", "max_value",
     )
+
+
+def _coastal_stats_sql(point_filter: str) -> str:
+    return f"""
+WITH {VALID_STATIONS_CTE}
+SELECT v.name, v.municipality AS muni_name, AVG(m.temperature) AS avg_temp,
+       MIN(m.temperature) AS min_temp, MAX(m.temperature) AS max_temp
+FROM valid v JOIN measurements m ON m.station_id = v.station_id
+WHERE v.type_iri = '{NS}StationTypeCoastal' AND m.temperature IS NOT NULL {point_filter}
+GROUP BY v.name, v.municipality
+ORDER BY avg_temp
+"""
+
+
+COASTAL_TEMPERATURE_STATS_SQL = _coastal_stats_sql("")
+
+WINDOWED_COASTAL_TEMPERATURE_STATS_SQL = _coastal_stats_sql(
+    "AND m.timestamp >= TIMESTAMP '2026-03-10 00:00:00' AND m.timestamp < TIMESTAMP '2026-03-20 00:00:00' "
+    "AND m.temperature >= -60.0 AND m.temperature <= 60.0"
+)
+
+NORTHERN_COASTAL_AVG_SQL = f"""
+WITH {VALID_STATIONS_CTE}
+SELECT '{NS}' || v.station_id AS station, v.name, v.latitude, AVG(m.temperature) AS avg_temp
+FROM valid v JOIN measurements m ON m.station_id = v.station_id
+WHERE v.type_iri = '{NS}StationTypeCoastal' AND v.latitude > 64.0 AND m.temperature IS NOT NULL
+GROUP BY v.station_id, v.name, v.latitude
+"""
+
+COASTAL_TEMPERATURE_POINTS_SQL = f"""
+WITH {VALID_STATIONS_CTE}
+SELECT '{NS}' || v.station_id || '_sensor_temperature' AS sensor, m.timestamp, m.temperature AS value
+FROM valid v JOIN measurements m ON m.station_id = v.station_id
+WHERE v.type_iri = '{NS}StationTypeCoastal' AND m.temperature IS NOT NULL
+"""
+
+_LONG_POINTS = """
+points AS (
+  SELECT station_id, 'temperature' AS resource, temperature AS value FROM measurements WHERE temperature IS NOT NULL
+  UNION ALL SELECT station_id, 'wind_speed', wind_speed FROM measurements WHERE wind_speed IS NOT NULL
+  UNION ALL SELECT station_id, 'precipitation', precipitation FROM measurements WHERE precipitation IS NOT NULL
+)"""
+
+MEASURAND_STATS_BY_STATION_SQL = f"""
+WITH {VALID_STATIONS_CTE},{_LONG_POINTS}
+SELECT v.name, v.municipality AS muni_name, ms.label AS measurand_name, AVG(p.value) AS avg_value,
+       MIN(p.value) AS min_value, MAX(p.value) AS max_value, COUNT(*) AS points
+FROM valid v JOIN points p ON p.station_id = v.station_id JOIN measurands ms ON ms.name = p.resource
+GROUP BY v.name, v.municipality, ms.label
+"""
+
+MEASURAND_STATS_BY_TYPE_SQL = f"""
+WITH {VALID_STATIONS_CTE},{_LONG_POINTS}
+SELECT v.type_iri AS station_type, '{NS}' || ms.iri AS measurand, COUNT(DISTINCT v.station_id) AS stations,
+       COUNT(*) AS points, AVG(p.value) AS avg_value, MIN(p.value) AS min_value, MAX(p.value) AS max_value
+FROM valid v JOIN points p ON p.station_id = v.station_id JOIN measurands ms ON ms.name = p.resource
+GROUP BY v.type_iri, ms.iri
+"""

@@ -24,6 +24,7 @@ from ..sources import tables
 from ..sources.store import run_dir
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, Namespace
 from .context import load_context
+from .sql_parts import NS, RDF_TYPE_IRI, RDFS_LABEL_IRI, VALID_STATIONS_CTE, title_case_sql
 
 
 def write_graph(triples: DataFrame, path: str) -> None:
@@ -226,3 +227,99 @@ def stations_from_graph(spark: SparkSession, base_dir: str, ns: Namespace | None
     return match(ctx.graph, pats).select(
         "station", "name", "municipality", "latitude", "longitude", "station_type", "elevation", "installed_year"
     )
+
+
+_T = "NULL::BIGINT AS o_long, NULL::DOUBLE AS o_double, NULL::TIMESTAMP AS o_ts"
+
+ASSET_GRAPH_TRIPLES_SQL = f"""
+WITH {VALID_STATIONS_CTE},
+ids AS (SELECT DISTINCT station_id FROM stations),
+sensors AS (
+  SELECT '{NS}' || i.station_id AS station, '{NS}' || i.station_id || '_sensor_' || m.name AS sensor,
+         '{NS}' || m.iri AS measurand, '{NS}ts/' || i.station_id || '_sensor_' || m.name AS series,
+         i.station_id || '_sensor_' || m.name AS external_id, m.name AS resource
+  FROM ids i CROSS JOIN measurands m
+)
+SELECT DISTINCT s, p, o_type, o_str, o_long, o_double, o_ts FROM (
+  SELECT '{NS}' || station_id AS s, '{RDF_TYPE_IRI}' AS p, 'iri' AS o_type, '{NS}WeatherStation' AS o_str, {_T} FROM valid
+  UNION ALL SELECT '{NS}' || station_id, '{RDFS_LABEL_IRI}', 'string', name, {_T} FROM valid
+  UNION ALL SELECT '{NS}' || station_id, '{NS}municipality', 'iri', '{NS}municipality/' || municipality, {_T} FROM valid
+  UNION ALL SELECT '{NS}' || station_id, '{NS}latitude', 'double', NULL, NULL, latitude, NULL FROM valid
+  UNION ALL SELECT '{NS}' || station_id, '{NS}longitude', 'double', NULL, NULL, longitude, NULL FROM valid
+  UNION ALL SELECT '{NS}' || station_id, '{NS}stationType', 'iri', type_iri, {_T} FROM valid
+  UNION ALL SELECT '{NS}' || station_id, '{NS}elevation', 'long', NULL, elevation_m, NULL, NULL FROM valid
+  UNION ALL SELECT '{NS}' || station_id, '{NS}installedYear', 'gYear', CAST(installed_year AS VARCHAR), {_T} FROM valid
+  UNION ALL SELECT '{NS}municipality/' || municipality, '{RDFS_LABEL_IRI}', 'string', municipality, {_T}
+    FROM stations WHERE municipality IS NOT NULL
+  UNION ALL SELECT '{NS}StationType' || {title_case_sql('station_type')}, '{RDFS_LABEL_IRI}', 'string', station_type, {_T}
+    FROM stations WHERE station_type IS NOT NULL
+  UNION ALL SELECT '{NS}' || iri, '{RDF_TYPE_IRI}', 'iri', '{NS}Measurand', {_T} FROM measurands
+  UNION ALL SELECT '{NS}' || iri, '{RDFS_LABEL_IRI}', 'string', label, {_T} FROM measurands
+  UNION ALL SELECT '{NS}' || iri, '{NS}hasUnit', 'string', unit, {_T} FROM measurands
+  UNION ALL SELECT sensor, '{RDF_TYPE_IRI}', 'iri', '{NS}Sensor', {_T} FROM sensors
+  UNION ALL SELECT sensor, '{NS}measurand', 'iri', measurand, {_T} FROM sensors
+  UNION ALL SELECT sensor, '{NS}installedAt', 'iri', station, {_T} FROM sensors
+  UNION ALL SELECT station, '{NS}hasSensor', 'iri', sensor, {_T} FROM sensors
+  UNION ALL SELECT sensor, '{NS}ts#hasTimeseries', 'iri', series, {_T} FROM sensors
+  UNION ALL SELECT series, '{NS}ts#hasExternalId', 'string', external_id, {_T} FROM sensors
+  UNION ALL SELECT series, '{NS}ts#hasResource', 'string', resource, {_T} FROM sensors
+)
+"""
+
+SERIES_LINKS_SQL = f"""
+SELECT '{NS}' || i.station_id AS station, '{NS}' || i.station_id || '_sensor_' || m.name AS sensor,
+       '{NS}' || m.iri AS measurand, '{NS}ts/' || i.station_id || '_sensor_' || m.name AS series,
+       i.station_id || '_sensor_' || m.name AS external_id, m.name AS resource
+FROM (SELECT DISTINCT station_id FROM stations) i CROSS JOIN measurands m
+"""
+
+GRAPH_SIZE_SQL = f"""
+SELECT COUNT(*) AS triples,
+       COUNT(*) FILTER (WHERE p = '{RDF_TYPE_IRI}' AND o_str = '{NS}WeatherStation') AS stations,
+       COUNT(*) FILTER (WHERE p = '{RDF_TYPE_IRI}' AND o_str = '{NS}Sensor') AS sensors
+FROM ({ASSET_GRAPH_TRIPLES_SQL}) g
+"""
+
+PREDICATE_COUNTS_SQL = f"SELECT p, COUNT(*) AS triples FROM ({ASSET_GRAPH_TRIPLES_SQL}) g GROUP BY p"
+
+REJECTED_STATIONS_SQL = """
+SELECT station_id, MIN(reason) AS reason FROM (
+  SELECT station_id, CASE
+    WHEN name IS NULL THEN 'missing name'
+    WHEN municipality IS NULL THEN 'missing municipality'
+    WHEN latitude IS NULL THEN 'missing latitude'
+    WHEN longitude IS NULL THEN 'missing longitude'
+    WHEN station_type IS NULL THEN 'missing station_type'
+    WHEN elevation_m IS NULL THEN 'missing elevation_m'
+    WHEN installed_year IS NULL THEN 'missing installed_year'
+  END AS reason
+  FROM stations
+) r WHERE reason IS NOT NULL GROUP BY station_id
+"""
+
+SENSOR_OVERVIEW_SQL = f"""
+WITH {VALID_STATIONS_CTE},
+types AS (
+  SELECT DISTINCT station_type, '{NS}StationType' || {title_case_sql('station_type')} AS type_iri
+  FROM stations WHERE station_type IS NOT NULL
+)
+SELECT v.name, v.municipality AS muni_name, t.station_type AS type_name, v.elevation_m AS elevation,
+       '{NS}' || v.station_id || '_sensor_' || m.name AS sensor, m.label AS measurand_name, m.unit
+FROM valid v JOIN types t ON v.type_iri = t.type_iri CROSS JOIN measurands m
+ORDER BY name, measurand_name
+"""
+
+COASTAL_STATIONS_SQL = f"""
+WITH {VALID_STATIONS_CTE}
+SELECT name, municipality AS muni_name, latitude, longitude FROM valid
+WHERE type_iri = '{NS}StationTypeCoastal'
+ORDER BY latitude DESC
+"""
+
+STATION_RECORDS_SQL = f"""
+WITH {VALID_STATIONS_CTE}
+SELECT '{NS}' || station_id AS station, name, '{NS}municipality/' || municipality AS municipality,
+       latitude, longitude, type_iri AS station_type, elevation_m AS elevation,
+       CAST(installed_year AS VARCHAR) AS installed_year
+FROM valid
+"""

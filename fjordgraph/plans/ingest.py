@@ -108,3 +108,12 @@ def request_urls(stations: DataFrame, base: str = DEFAULT_FORECAST_BASE) -> Data
 def forecast_request_table(spark: SparkSession, base_dir: str, base: str = DEFAULT_FORECAST_BASE) -> DataFrame:
     """The forecast request URL of every registered station with coordinates and altitude."""
     return request_urls(tables.stations(spark, base_dir), base)
+
+
+REQUEST_URLS_SQL = """
+SELECT station_id, MIN('https://forecast.example/compact?lat=' || printf('%.4f', latitude) || '&lon='
+       || printf('%.4f', longitude) || '&altitude=' || CAST(elevation_m AS VARCHAR)) AS url
+FROM stations
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND elevation_m IS NOT NULL
+GROUP BY station_id
+"""

@@ -84,3 +84,30 @@ def points_per_station(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     """The measurement table without exact repeated rows (nulls equal to nulls)."""
     return tables.measurements(spark, base_dir).distinct()
+
+
+LOAD_REPORT_SQL = """
+SELECT COUNT(*) AS rows, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts FROM measurements
+"""
+
+WARMEST_STATIONS_SQL = """
+SELECT station_id, ROUND(AVG(temperature) * 10) / 10 AS avg_temp, ROUND(MIN(temperature) * 10) / 10 AS min_temp,
+       ROUND(MAX(temperature) * 10) / 10 AS max_temp
+FROM measurements GROUP BY station_id
+ORDER BY avg_temp DESC, station_id LIMIT 5
+"""
+
+TEMPERATURE_PROFILE_SQL = """
+SELECT station_id, ROUND(MIN(temperature) * 10) / 10 AS min_temp, ROUND(AVG(temperature) * 10) / 10 AS avg_temp,
+       ROUND(MAX(temperature) * 10) / 10 AS max_temp, COUNT(*) AS data_points
+FROM measurements GROUP BY station_id
+ORDER BY avg_temp DESC
+"""
+
+POINTS_PER_STATION_SQL = """
+SELECT s.station_id, COUNT(m.station_id) AS points
+FROM (SELECT DISTINCT station_id FROM stations) s LEFT JOIN measurements m ON m.station_id = s.station_id
+GROUP BY s.station_id
+"""
+
+DISTINCT_MEASUREMENTS_SQL = "SELECT DISTINCT * FROM measurements"
