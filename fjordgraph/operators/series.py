@@ -19,6 +19,14 @@ from ..vocabulary import SENSOR_INFIX, Namespace
 from .templates import union_all
 
 
+def key_from_series_id(series_id: Column, suffix: str) -> Column:
+    """The native key inside a series id ending in ``suffix``, or null if it does not end so."""
+    return F.when(
+        series_id.endswith(F.lit(suffix)),
+        series_id.substr(F.lit(1), F.length(series_id) - F.lit(len(suffix))),
+    )
+
+
 @dataclass(frozen=True)
 class SeriesTable:
     table: DataFrame
@@ -40,11 +48,7 @@ class SeriesTable:
 
     def key_of(self, series_id: Column, resource: str) -> Column:
         """The native key inside a series id of ``resource``, or null if it is not one."""
-        suffix = self.suffix(resource)
-        return F.when(
-            series_id.endswith(F.lit(suffix)),
-            series_id.substr(F.lit(1), F.length(series_id) - F.lit(len(suffix))),
-        )
+        return key_from_series_id(series_id, self.suffix(resource))
 
     def pick(self, resources) -> tuple[str, ...]:
         if resources is None:

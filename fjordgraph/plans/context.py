@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.asset_graph import Graph, Measurand, asset_graph, collect_measurands
+from ..functions.terms import TRIPLE_COLUMNS, TRIPLE_DDL
+from ..operators.asset_graph import Graph, Measurand, asset_graph, collect_measurands, predicate_kinds
 from ..operators.series import SeriesTable
 from ..sources import tables
+from ..sources.store import run_dir
 from ..vocabulary import Namespace
 
 
@@ -36,9 +38,36 @@ class WeatherContext:
         return SeriesTable(table, tuple(m.name for m in self.vocab))
 
 
-def load_context(spark: SparkSession, base_dir: str, ns: Namespace | None = None) -> WeatherContext:
+def stored_graph(spark: SparkSession, path: str, ns: Namespace) -> Graph:
+    """A graph written by :func:`store_graph`, partitioned by predicate."""
+    df = spark.read.schema(TRIPLE_DDL).parquet(path).select(*TRIPLE_COLUMNS)
+    return Graph(df, predicate_kinds(ns))
+
+
+def store_graph(graph: Graph, path: str) -> None:
+    """Write a graph as Parquet partitioned by predicate (vertical partitioning).
+
+    A pattern's filter on ``p`` then reads only that predicate's folder.
+    """
+    graph.triples.select(*TRIPLE_COLUMNS).write.mode("errorifexists").partitionBy("p").parquet(path)
+
+
+def load_context(
+    spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None
+) -> WeatherContext:
+    """Tables, measurand lookup and graph for one job.
+
+    With ``graph_path`` the job matches over that stored graph. Otherwise the
+    graph is built from the register in one pass (one de-duplicating shuffle)
+    and stored in a new run folder under the shared folder, so that every
+    pattern afterwards reads one small predicate partition instead of
+    re-deriving and re-de-duplicating its triples.
+    """
     ns = ns or Namespace()
     st = tables.stations(spark, base_dir)
     ms = tables.measurands(spark, base_dir)
     vocab = collect_measurands(ms)
-    return WeatherContext(ns, st, ms, vocab, asset_graph(st, ms, ns, vocab), base_dir, spark)
+    if graph_path is None:
+        graph_path = run_dir(spark, "graph") + "/graph"
+        store_graph(asset_graph(st, ms, ns, vocab, expand="inline"), graph_path)
+    return WeatherContext(ns, st, ms, vocab, stored_graph(spark, graph_path, ns), base_dir, spark)

@@ -23,21 +23,17 @@ from ..operators.templates import Iri, rejected_rows
 from ..sources import tables
 from ..sources.store import run_dir
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, Namespace
-from .context import load_context
+from .context import load_context, store_graph, stored_graph
 from .sql_parts import NS, RDF_TYPE_IRI, RDFS_LABEL_IRI, VALID_STATIONS_CTE, title_case_sql
 
 
 def write_graph(triples: DataFrame, path: str) -> None:
-    """Store triples as Parquet partitioned by predicate (vertical partitioning).
-
-    A pattern's filter on ``p`` then reads only that predicate's folder.
-    """
-    triples.select(*TRIPLE_COLUMNS).write.mode("errorifexists").partitionBy("p").parquet(path)
+    """Store triples as Parquet partitioned by predicate."""
+    store_graph(Graph(triples), path)
 
 
 def read_graph(spark: SparkSession, path: str, ns: Namespace | None = None) -> Graph:
-    df = spark.read.schema(TRIPLE_DDL).parquet(path).select(*TRIPLE_COLUMNS)
-    return Graph(df, predicate_kinds(ns or Namespace()))
+    return stored_graph(spark, path, ns or Namespace())
 
 
 def station_rejections(stations: DataFrame, ns: Namespace | None = None) -> DataFrame:

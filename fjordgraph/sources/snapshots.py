@@ -71,3 +71,50 @@ class SnapshotTable:
         target = f"{self.path}/v{number:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
         return number
+
+
+_BATCH = re.compile(r"^e(\d{12})-[0-9a-f]+$")
+
+
+class BatchLog:
+    """An append-only table written one micro-batch at a time, exactly once per batch id.
+
+    Batch ``n`` lands in its own folder ``e<n>-<id>/``; a folder counts once
+    its ``_SUCCESS`` marker exists. A replayed batch whose folder is already
+    complete is skipped, and a half-written attempt is never read, so restarts
+    neither lose nor repeat rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema=None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def batches(self) -> dict[int, str]:
+        done: dict[int, str] = {}
+        for name in list_dirs(self.spark, self.path):
+            m = _BATCH.match(name)
+            if m and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                done.setdefault(int(m.group(1)), f"{self.path}/{name}")
+        return done
+
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id in self.batches()
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Write batch ``batch_id`` unless it is already complete; returns whether it wrote."""
+        if self.has_batch(batch_id):
+            return False
+        df.write.mode("errorifexists").parquet(f"{self.path}/e{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        return True
+
+    def read(self) -> DataFrame:
+        paths = [p for _, p in sorted(self.batches().items())]
+        if not paths:
+            if self.schema is None:
+                raise ValueError(f"log {self.path} has no batch and no schema")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*paths)
