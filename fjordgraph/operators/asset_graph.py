@@ -235,19 +235,60 @@ def asset_graph(
             F.inline(F.filter(F.array(*structs), lambda t: t.isNotNull()))
         ).select(*TRIPLE_COLUMNS)
     else:
-        links = sensor_rows(stations, vocab, ns)
-        branches = [
-            map_template(stations, s_tpl, args, expand="union"),
-            map_triples(stations, muni, RDFS_LABEL, "string", F.col("municipality")),
-            map_triples(stations, stype, RDFS_LABEL, "string", F.col("station_type")),
-            map_template(
-                links,
-                n_tpl,
-                {"station_uri": F.col("station"), "sensor_uri": F.col("sensor"), "measurand": F.col("measurand")},
-                expand="union",
-            ),
-        ]
-        branches += [map_triples(links, F.col(s), p, k, F.col(o)) for s, p, k, o in _link_statements(ns)]
-        station_part = union_all(branches)
+        return lazy_asset_graph(stations, measurands, ns, vocab)
     triples = union_all([station_part, measurand_triples(measurands, ns)]).distinct()
     return Graph(triples, predicate_kinds(ns))
+
+
+def vocabulary_triples(spark, vocab: tuple[Measurand, ...], ns: Namespace) -> DataFrame:
+    """Type, label and unit triples of the collected measurand lookup, as a local relation."""
+    rows = set()
+    for m in vocab:
+        node = ns.term(m.iri)
+        rows.add((node, RDF_TYPE, "iri", ns.measurand_class))
+        rows.add((node, RDFS_LABEL, "string", m.label))
+        rows.add((node, ns.has_unit, "string", m.unit))
+    return spark.createDataFrame(
+        sorted(rows), "s string, p string, o_type string, o_str string"
+    ).select(
+        "s", "p", "o_type", "o_str",
+        F.lit(None).cast("bigint").alias("o_long"),
+        F.lit(None).cast("double").alias("o_double"),
+        F.lit(None).cast("timestamp_ntz").alias("o_ts"),
+    )
+
+
+def lazy_asset_graph(
+    stations: DataFrame, measurands: DataFrame, ns: Namespace, vocab: tuple[Measurand, ...]
+) -> Graph:
+    """The graph as a union of one branch per statement, for matching.
+
+    Repeats are removed once, at the register: the register's exact repeats
+    go in one ``distinct`` (a single exchange, which Spark reuses across every
+    pattern of a query), and since repeated registrations of a station are
+    copies, station, sensor and link triples are then unique per station and
+    need no further de-duplication. Only the label branches, which many
+    stations share, are de-duplicated, and only when a pattern reads them.
+    The measurand triples come from the collected lookup.
+    """
+    register = stations.distinct()
+    s_tpl, n_tpl = station_template(ns), sensor_template(ns)
+    muni = municipality_iri(ns, F.col("municipality"))
+    stype = station_type_iri(ns, F.col("station_type"))
+    munis = register.select("municipality").where(F.col("municipality").isNotNull()).distinct()
+    types = register.select("station_type").where(F.col("station_type").isNotNull()).distinct()
+    links = sensor_rows(register, vocab, ns)
+    branches = [
+        map_template(register, s_tpl, station_args(ns), expand="union"),
+        map_triples(munis, muni, RDFS_LABEL, "string", F.col("municipality")),
+        map_triples(types, stype, RDFS_LABEL, "string", F.col("station_type")),
+        map_template(
+            links,
+            n_tpl,
+            {"station_uri": F.col("station"), "sensor_uri": F.col("sensor"), "measurand": F.col("measurand")},
+            expand="union",
+        ),
+    ]
+    branches += [map_triples(links, F.col(s), p, k, F.col(o)) for s, p, k, o in _link_statements(ns)]
+    branches.append(vocabulary_triples(stations.sparkSession, vocab, ns))
+    return Graph(union_all(branches), predicate_kinds(ns))

@@ -57,11 +57,13 @@ def load_context(
 ) -> WeatherContext:
     """Tables, measurand lookup and graph for one job.
 
-    With ``graph_path`` the job matches over that stored graph. Otherwise the
-    graph is built from the register in one pass (one de-duplicating shuffle)
-    and stored in a new run folder under the shared folder, so that every
-    pattern afterwards reads one small predicate partition instead of
-    re-deriving and re-de-duplicating its triples.
+    With ``graph_path`` the job matches over that stored graph, reading only
+    the predicate partitions its patterns name. Otherwise the graph is first
+    built from the register in one pass (one de-duplicating shuffle) and
+    stored in a new run folder under the shared folder: a stored graph has
+    known file sizes at planning time, so pattern joins are planned as
+    broadcasts of small predicate partitions, which is cheaper than
+    re-deriving each pattern's triples from the register.
     """
     ns = ns or Namespace()
     st = tables.stations(spark, base_dir)

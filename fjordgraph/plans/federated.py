@@ -73,13 +73,14 @@ def federated_station_stats(
     station_type: str = "Coastal",
     measurand: str = "temperature",
     ns: Namespace | None = None,
+    graph_path: str | None = None,
 ) -> DataFrame:
     """Mean, minimum and maximum temperature per coastal station name and municipality, coldest first.
 
     Stations sharing both name and municipality form one group whose mean
     weighs every point equally. Repeated measurement rows are separate points.
     """
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     return _station_stats(ctx, station_type, measurand, None)
 
 
@@ -93,13 +94,14 @@ def federated_stats_window(
     station_type: str = "Coastal",
     measurand: str = "temperature",
     ns: Namespace | None = None,
+    graph_path: str | None = None,
 ) -> DataFrame:
     """The coastal statistics over points with ``t1 <= time < t2`` and ``lo <= value <= hi``.
 
     The bounds are plain comparisons on stored columns, so they reach the
     Parquet scan as pushed filters and cut rows before any shuffle.
     """
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     return _station_stats(ctx, station_type, measurand, Bounds(t1, t2, lo, hi))
 
 
@@ -110,9 +112,10 @@ def federated_filtered_avg(
     station_type: str = "Coastal",
     measurand: str = "temperature",
     ns: Namespace | None = None,
+    graph_path: str | None = None,
 ) -> DataFrame:
     """Mean temperature of each coastal station strictly north of ``min_latitude``; one row per station."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     iri = ns.term(ctx.measurand(measurand).iri)
     pats = station_patterns(ns, station_type) + [(Var("station"), ns.latitude, Var("latitude"))]
@@ -129,9 +132,10 @@ def selected_sensor_points(
     station_type: str = "Coastal",
     measurand: str = "temperature",
     ns: Namespace | None = None,
+    graph_path: str | None = None,
 ) -> DataFrame:
     """Every point of the selected sensors' series: ``sensor, timestamp, value``; repeats stay."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     iri = ns.term(ctx.measurand(measurand).iri)
     pats = [
@@ -143,9 +147,9 @@ def selected_sensor_points(
     return points.select("sensor", "timestamp", "value")
 
 
-def federated_stats_all_measurands(spark: SparkSession, base_dir: str, ns: Namespace | None = None) -> DataFrame:
+def federated_stats_all_measurands(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Mean, minimum, maximum and point count of every measurand per station name and municipality."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     pats = (
         station_patterns(ns, None)
@@ -161,9 +165,9 @@ def federated_stats_all_measurands(spark: SparkSession, base_dir: str, ns: Names
     )
 
 
-def federated_stats_by_station_type(spark: SparkSession, base_dir: str, ns: Namespace | None = None) -> DataFrame:
+def federated_stats_by_station_type(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Per station-type IRI and measurand IRI: stations with points, points, mean, minimum and maximum."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     pats = (
         [(Var("station"), RDF_TYPE, Iri(ns.weather_station)),

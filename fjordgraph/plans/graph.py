@@ -138,12 +138,12 @@ def series_links(spark: SparkSession, base_dir: str, ns: Namespace | None = None
     return link_rows(st, vocab, ns)
 
 
-def graph_size(spark: SparkSession, base_dir: str, ns: Namespace | None = None) -> DataFrame:
+def graph_size(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Triples, stations and sensors of the stored graph, in one pass over it.
 
     The graph is a set, so each ``(s, a, Class)`` triple is one distinct subject.
     """
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     t = ctx.graph.triples
     is_a = (F.col("p") == F.lit(RDF_TYPE)) & (F.col("o_type") == F.lit("iri"))
@@ -154,15 +154,15 @@ def graph_size(spark: SparkSession, base_dir: str, ns: Namespace | None = None)
     )
 
 
-def graph_predicate_counts(spark: SparkSession, base_dir: str, ns: Namespace | None = None) -> DataFrame:
+def graph_predicate_counts(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Number of distinct triples of each predicate."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     return ctx.graph.triples.groupBy("p").agg(F.count(F.lit(1)).alias("triples"))
 
 
-def sensor_overview(spark: SparkSession, base_dir: str, ns: Namespace | None = None) -> DataFrame:
+def sensor_overview(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Every sensor with its station's name, municipality, type label, elevation, measurand label and unit."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     pats = [
         (Var("station"), RDF_TYPE, Iri(ns.weather_station)),
@@ -185,10 +185,10 @@ def sensor_overview(spark: SparkSession, base_dir: str, ns: Namespace | None = N
 
 
 def coastal_stations_by_latitude(
-    spark: SparkSession, base_dir: str, station_type: str = "Coastal", ns: Namespace | None = None
+    spark: SparkSession, base_dir: str, station_type: str = "Coastal", ns: Namespace | None = None, graph_path: str | None = None
 ) -> DataFrame:
     """Stations of one type with municipality and coordinates, northernmost first."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     pats = [
         (Var("station"), RDF_TYPE, Iri(ns.weather_station)),
@@ -206,9 +206,9 @@ def coastal_stations_by_latitude(
     )
 
 
-def stations_from_graph(spark: SparkSession, base_dir: str, ns: Namespace | None = None) -> DataFrame:
+def stations_from_graph(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Station records read back out of the graph by matching the station pattern."""
-    ctx = load_context(spark, base_dir, ns)
+    ctx = load_context(spark, base_dir, ns, graph_path)
     ns = ctx.ns
     pats = [
         (Var("station"), RDF_TYPE, Iri(ns.weather_station)),
