@@ -132,12 +132,15 @@ def resource_union(st: SeriesTable, resources=None, bounds: Bounds | None = None
     )
 
 
-def series_partials(st: SeriesTable, resources=None, bounds: Bounds | None = None) -> DataFrame:
-    """Per series: ``points, total, min_value, max_value, first_ts, last_ts``.
+def series_partials(
+    st: SeriesTable, resources=None, bounds: Bounds | None = None, with_times: bool = True
+) -> DataFrame:
+    """Per series: ``points, total, min_value, max_value`` and, ``with_times``, ``first_ts, last_ts``.
 
     One scan and one aggregation by the native key for all resources together;
     the partial aggregate runs before the shuffle, so a hot key sends one row
-    per task. The series id is minted on the aggregated rows only.
+    per task. The series id is minted on the aggregated rows only. Without
+    times the time column is not read unless a time bound needs it.
     """
     resources = st.pick(resources)
     bounds = bounds or Bounds()
@@ -153,25 +156,24 @@ def series_partials(st: SeriesTable, resources=None, bounds: Bounds | None = Non
             F.sum(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"),
             F.max(v).alias(f"hi{i}"),
-            F.min(t).alias(f"t0{i}"),
-            F.max(t).alias(f"t1{i}"),
         ]
+        if with_times:
+            aggs += [F.min(t).alias(f"t0{i}"), F.max(t).alias(f"t1{i}")]
     per_key = base.groupBy(st.key).agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(r).alias("resource"),
-                F.concat(F.col(st.key), F.lit(st.suffix(r))).alias("id"),
-                F.col(f"n{i}").alias("points"),
-                F.col(f"s{i}").alias("total"),
-                F.col(f"lo{i}").alias("min_value"),
-                F.col(f"hi{i}").alias("max_value"),
-                F.col(f"t0{i}").alias("first_ts"),
-                F.col(f"t1{i}").alias("last_ts"),
-            )
-            for i, r in enumerate(resources)
+    def fields(i: int, r: str) -> list:
+        out = [
+            F.lit(r).alias("resource"),
+            F.concat(F.col(st.key), F.lit(st.suffix(r))).alias("id"),
+            F.col(f"n{i}").alias("points"),
+            F.col(f"s{i}").alias("total"),
+            F.col(f"lo{i}").alias("min_value"),
+            F.col(f"hi{i}").alias("max_value"),
         ]
-    )
+        if with_times:
+            out += [F.col(f"t0{i}").alias("first_ts"), F.col(f"t1{i}").alias("last_ts")]
+        return out
+
+    rows = F.array(*[F.struct(*fields(i, r)) for i, r in enumerate(resources)])
     return per_key.select(F.inline(rows)).where(F.col("points") > 0)
 
 
@@ -191,7 +193,7 @@ def series_stats(
     ``avg = sum(total) / sum(points)``, never a mean of means. A series reached
     by two bindings counts twice, as in a join of bindings and points.
     """
-    partials = series_partials(st, resources, bounds)
+    partials = series_partials(st, resources, bounds, with_times=False)
     joined = bindings.join(
         partials,
         (bindings[resource_col] == partials["resource"]) & (bindings[id_col] == partials["id"]),
