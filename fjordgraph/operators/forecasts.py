@@ -38,7 +38,12 @@ def _present(v: Column, path: str) -> Column:
 
 
 def _is_object(v: Column, path: str) -> Column:
-    return _get(v, path, "map<string,variant>").isNotNull()
+    """The value at ``path`` is a JSON object.
+
+    Casting to a one-field struct succeeds for any object and reads only that
+    field, whereas a map cast would copy every member.
+    """
+    return _get(v, path, "struct<probe: variant>").isNotNull()
 
 
 def step_time(step: Column) -> Column:
@@ -73,12 +78,39 @@ def bad_time(step: Column) -> Column:
     return step_time(step).isNull()
 
 
+def spread_documents(payloads: DataFrame) -> DataFrame:
+    """Round-robin the documents over the cluster's cores when the scan yields fewer partitions.
+
+    Parsing is CPU-bound and documents are large, so a table stored in a few
+    big row groups would otherwise keep most cores idle. Inputs that already
+    have a partition per core are left as they are, with no shuffle.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
+        return payloads
+    return payloads.repartition(cores)
+
+
+def _computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add column ``name`` computed by a one-row generator.
+
+    A filter on a generator's output cannot be pushed below it, so the
+    optimizer never copies ``value`` into a pushed-down filter and it is
+    computed once per row. Used for the parse and the checks, the expensive
+    steps of ingest.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``steps`` (array of VARIANT steps) and ``reason`` (null for accepted documents)."""
-    doc = F.try_parse_json(F.col("payload"))
-    steps = _get(doc, "$.properties.timeseries", "array<variant>")
-    parsed = payloads.withColumn("_doc", doc).withColumn("steps", steps)
-    d, s = F.col("_doc"), F.col("steps")
+    """Add ``steps`` (array of VARIANT steps) and ``reason`` (null for accepted documents).
+
+    Each payload is parsed once; every check and field reads the parsed value.
+    """
+    parsed = _computed_once(payloads, F.try_parse_json(F.col("payload")), "_doc")
+    d = F.col("_doc")
+    parsed = _computed_once(parsed, _get(d, "$.properties.timeseries", "array<variant>"), "steps")
+    s = F.col("steps")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null"))
         .when(d.isNull() | ~_is_object(d, "$"), F.lit("not_json"))
@@ -86,7 +118,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.exists(s, bad_step), F.lit("bad_step"))
         .when(F.exists(s, bad_time), F.lit("bad_time"))
     )
-    return parsed.withColumn("reason", reason).drop("_doc")
+    return _computed_once(parsed, reason, "reason").drop("_doc")
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:

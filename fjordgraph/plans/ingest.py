@@ -14,6 +14,7 @@ from ..operators.forecasts import (
     merge_newest,
     parse_payloads,
     quarantined,
+    spread_documents,
 )
 from ..sources import tables
 from ..sources.snapshots import SnapshotTable
@@ -28,12 +29,12 @@ LATEST_SCHEMA = T.StructType(
 
 def forecast_steps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every step of every accepted document with decoded fields, before dropping steps without temperature."""
-    return steps_of(parse_payloads(tables.forecast_payloads(spark, base_dir)))
+    return steps_of(parse_payloads(spread_documents(tables.forecast_payloads(spark, base_dir))))
 
 
 def quarantine_forecast_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed documents that ingest rejects, with the first reason, so they can be refetched."""
-    return quarantined(parse_payloads(tables.forecast_payloads(spark, base_dir)))
+    return quarantined(parse_payloads(spread_documents(tables.forecast_payloads(spark, base_dir))))
 
 
 def ingest(spark: SparkSession, payloads: DataFrame, table_dir: str, quarantine_dir: str) -> int:
@@ -43,7 +44,7 @@ def ingest(spark: SparkSession, payloads: DataFrame, table_dir: str, quarantine_
     a new complete snapshot, and rejected documents are written to the
     quarantine folder. Returns the snapshot number.
     """
-    parsed = parse_payloads(payloads).persist()
+    parsed = parse_payloads(spread_documents(payloads)).persist()
     try:
         quarantined(parsed).write.mode("append").parquet(quarantine_dir)
         table = SnapshotTable(spark, table_dir, tables.MEASUREMENTS_SCHEMA)
@@ -66,7 +67,7 @@ def upsert_newest(spark: SparkSession, payloads: DataFrame, table_dir: str, quar
     newer fetch. When nothing would change no snapshot is written, so rerunning
     on the same input leaves the table as it is. Returns whether it changed.
     """
-    parsed = parse_payloads(payloads).persist()
+    parsed = parse_payloads(spread_documents(payloads)).persist()
     try:
         quarantined(parsed).write.mode("append").parquet(quarantine_dir)
         steps = steps_of(parsed).where(F.col("temperature").isNotNull()).select(*LATEST_COLUMNS)

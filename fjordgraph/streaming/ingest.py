@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.forecasts import LATEST_COLUMNS, forecast_steps, measurement_rows, merge_newest, parse_payloads, quarantined
+from ..operators.forecasts import (
+    LATEST_COLUMNS,
+    forecast_steps,
+    measurement_rows,
+    merge_newest,
+    parse_payloads,
+    quarantined,
+    spread_documents,
+)
 from ..plans.ingest import LATEST_SCHEMA
 from ..sources.snapshots import BatchLog, SnapshotTable
 from ..sources.tables import FORECAST_PAYLOADS_SCHEMA, MEASUREMENTS_SCHEMA
@@ -57,7 +65,7 @@ def start_ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id) and quarantine.has_batch(batch_id):
             return
-        parsed = parse_payloads(batch).persist()
+        parsed = parse_payloads(spread_documents(batch)).persist()
         try:
             quarantine.write(quarantined(parsed), batch_id)
             table.write(measurement_rows(forecast_steps(parsed)), batch_id)
@@ -85,7 +93,7 @@ def start_upsert_stream(
         latest = table.latest_version()
         if latest is not None and latest >= number and quarantine.has_batch(batch_id):
             return
-        parsed = parse_payloads(batch).persist()
+        parsed = parse_payloads(spread_documents(batch)).persist()
         try:
             quarantine.write(quarantined(parsed), batch_id)
             if latest is not None and latest >= number:
