@@ -33,19 +33,14 @@ class Measurand:
 
 def collect_measurands(measurands: DataFrame, max_rows: int = MAX_MEASURANDS) -> tuple[Measurand, ...]:
     """Read the measurand lookup, checking it is no wider than ``max_rows``."""
-    rows = (
-        measurands.select("name", "iri", "label", "unit")
-        .where(F.col("name").isNotNull())
-        .distinct()
-        .limit(max_rows + 1)
-        .collect()
-    )
+    rows = measurands.select("name", "iri", "label", "unit").where(F.col("name").isNotNull()).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"measurand lookup has more than {max_rows} rows")
-    names = [r["name"] for r in rows]
+    found = {Measurand(r["name"], r["iri"], r["label"], r["unit"]) for r in rows}
+    names = [m.name for m in found]
     if len(set(names)) != len(names):
         raise ValueError("measurand names repeat with different attributes")
-    return tuple(sorted((Measurand(r["name"], r["iri"], r["label"], r["unit"]) for r in rows), key=lambda m: m.name))
+    return tuple(sorted(found, key=lambda m: m.name))
 
 
 def station_template(ns: Namespace) -> Template:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,7 @@ from ..functions.terms import TRIPLE_COLUMNS, TRIPLE_DDL
 from ..operators.asset_graph import Graph, Measurand, asset_graph, collect_measurands, predicate_kinds
 from ..operators.series import SeriesTable
 from ..sources import tables
-from ..sources.store import run_dir
+from ..sources.store import files_fingerprint, first_complete, shared_dir
 from ..vocabulary import Namespace
 
 
@@ -70,6 +73,30 @@ def load_context(
     ms = tables.measurands(spark, base_dir)
     vocab = collect_measurands(ms)
     if graph_path is None:
-        graph_path = run_dir(spark, "graph") + "/graph"
-        store_graph(asset_graph(st, ms, ns, vocab, expand="inline"), graph_path)
+        graph_path = materialized_graph(spark, base_dir, ns, st, ms, vocab)
     return WeatherContext(ns, st, ms, vocab, stored_graph(spark, graph_path, ns), base_dir, spark)
+
+
+# Part of the stored-graph key: bump when the mapping changes what it writes.
+GRAPH_LAYOUT = "triples-v1"
+
+
+def materialized_graph(spark: SparkSession, base_dir: str, ns: Namespace, stations, measurands, vocab) -> str:
+    """The stored graph of this register and lookup, built on first use.
+
+    Graphs are kept under the shared folder, keyed by a digest of the input
+    files, the namespace and the layout, so jobs over unchanged inputs match
+    the graph built once, and any change to the inputs builds a new one.
+    Nothing is overwritten: each build lands in its own run folder.
+    """
+    key = files_fingerprint(
+        spark, [tables.table_path(base_dir, "stations"), tables.table_path(base_dir, "measurands")]
+    )
+    digest = hashlib.sha256(f"{key}|{ns.ns}|{GRAPH_LAYOUT}".encode("utf-8")).hexdigest()[:32]
+    parent = f"{shared_dir(spark)}/fjordgraph/graphs/{digest}"
+    found = first_complete(spark, parent, "graph")
+    if found:
+        return found
+    path = f"{parent}/{uuid.uuid4().hex[:16]}/graph"
+    store_graph(asset_graph(stations, measurands, ns, vocab, expand="inline"), path)
+    return path

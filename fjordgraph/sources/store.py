@@ -47,3 +47,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths``: name, length and modification time.
+
+    Any rewrite or append to the inputs changes it; listing runs on the driver
+    against the file system's metadata only.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:32]
+
+
+def first_complete(spark: SparkSession, parent: str, leaf: str) -> str | None:
+    """``parent/<run>/leaf`` of the first run whose ``leaf`` holds a ``_SUCCESS`` marker."""
+    for run in list_dirs(spark, parent):
+        candidate = f"{parent}/{run}/{leaf}"
+        if path_exists(spark, f"{candidate}/_SUCCESS"):
+            return candidate
+    return None
