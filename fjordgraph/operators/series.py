@@ -110,15 +110,37 @@ def resource_view(st: SeriesTable, resource: str) -> DataFrame:
     )
 
 
-def resource_union(st: SeriesTable, resources=None, bounds: Bounds | None = None) -> DataFrame:
+def resource_union(
+    st: SeriesTable, resources=None, bounds: Bounds | None = None, single_scan: bool = False
+) -> DataFrame:
     """All resources as one long table ``(resource, id, timestamp, value)``; a null value is no point.
 
-    A union of per-column projections, not ``unpivot``, so a filter on
-    ``resource`` prunes whole branches and their columns.
+    By default a union of per-column projections, not ``unpivot``, so a later
+    filter on ``resource`` prunes whole branches and their columns. With
+    ``single_scan`` each row is read once and fans out to its resources with
+    ``inline``, which reads the key and time columns once instead of once per
+    resource; use it when the whole long table is wanted.
     """
     resources = st.pick(resources)
     bounds = bounds or Bounds()
     base = _bounded(st, resources, bounds)
+    if single_scan and len(resources) > 1:
+        fan = F.array(
+            *[
+                F.struct(
+                    F.lit(r).alias("resource"),
+                    F.lit(st.suffix(r)).alias("suffix"),
+                    F.col(r).cast("double").alias("value"),
+                    bounds.value_condition(F.col(r)).alias("ok"),
+                )
+                for r in resources
+            ]
+        )
+        return (
+            base.select(F.col(st.key).alias("_key"), F.col(st.time).alias("timestamp"), F.inline(fan))
+            .where(F.col("ok"))
+            .select("resource", F.concat(F.col("_key"), F.col("suffix")).alias("id"), "timestamp", "value")
+        )
     return union_all(
         [
             base.where(bounds.value_condition(F.col(r))).select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.match import Var, match
-from ..operators.series import Bounds, attach_series, series_stats
+from ..operators.series import Bounds, attach_series, series_partials, series_stats
 from ..operators.templates import Iri
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, Namespace
 from .context import WeatherContext, load_context
@@ -165,6 +165,34 @@ def federated_stats_all_measurands(spark: SparkSession, base_dir: str, ns: Names
     )
 
 
+def sensor_coverage(
+    spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None
+) -> DataFrame:
+    """Every sensor of a valid station with its series' first and last time and point count.
+
+    A left join from the graph's sensors to per-series partials, so sensors
+    whose series carry no data appear with zero points and no times.
+    """
+    ctx = load_context(spark, base_dir, ns, graph_path)
+    ns = ctx.ns
+    pats = (
+        [(Var("station"), RDF_TYPE, Iri(ns.weather_station)), (Var("station"), RDFS_LABEL, Var("name"))]
+        + sensor_series_patterns(ns, None)
+        + [(Var("measurand"), RDFS_LABEL, Var("measurand_name"))]
+    )
+    bindings = match(ctx.graph, pats)
+    partials = series_partials(ctx.series())
+    joined = bindings.join(
+        partials,
+        (bindings["resource"] == partials["resource"]) & (bindings["external_id"] == partials["id"]),
+        "left",
+    )
+    return joined.select(
+        "sensor", "name", "measurand_name", "first_ts", "last_ts",
+        F.coalesce(F.col("points"), F.lit(0)).cast("long").alias("points"),
+    )
+
+
 def federated_stats_by_station_type(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Per station-type IRI and measurand IRI: stations with points, points, mean, minimum and maximum."""
     ctx = load_context(spark, base_dir, ns, graph_path)
@@ -227,6 +255,13 @@ points AS (
   UNION ALL SELECT station_id, 'precipitation', precipitation FROM measurements WHERE precipitation IS NOT NULL
 )"""
 
+_LONG_POINTS_WITH_TIME = """
+points AS (
+  SELECT station_id, timestamp, 'temperature' AS resource FROM measurements WHERE temperature IS NOT NULL
+  UNION ALL SELECT station_id, timestamp, 'wind_speed' FROM measurements WHERE wind_speed IS NOT NULL
+  UNION ALL SELECT station_id, timestamp, 'precipitation' FROM measurements WHERE precipitation IS NOT NULL
+)"""
+
 MEASURAND_STATS_BY_STATION_SQL = f"""
 WITH {VALID_STATIONS_CTE},{_LONG_POINTS}
 SELECT v.name, v.municipality AS muni_name, ms.label AS measurand_name, AVG(p.value) AS avg_value,
@@ -242,3 +277,15 @@ SELECT v.type_iri AS station_type, '{NS}' || ms.iri AS measurand, COUNT(DISTINCT
 FROM valid v JOIN points p ON p.station_id = v.station_id JOIN measurands ms ON ms.name = p.resource
 GROUP BY v.type_iri, ms.iri
 """
+
+SENSOR_COVERAGE_SQL = f"""
+WITH {VALID_STATIONS_CTE},{_LONG_POINTS_WITH_TIME},
+per_series AS (
+  SELECT station_id, resource, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts, COUNT(*) AS points
+  FROM points GROUP BY station_id, resource
+)
+SELECT '{NS}' || v.station_id || '_sensor_' || ms.name AS sensor, v.name, ms.label AS measurand_name,
+       p.first_ts, p.last_ts, COALESCE(p.points, 0) AS points
+FROM valid v CROSS JOIN measurands ms
+LEFT JOIN per_series p ON p.station_id = v.station_id AND p.resource = ms.name
+"""

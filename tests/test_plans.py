@@ -9,7 +9,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 JOBS = [
     federated.federated_station_stats, federated.federated_filtered_avg, federated.federated_stats_window,
     federated.selected_sensor_points, federated.federated_stats_all_measurands,
-    federated.federated_stats_by_station_type, series.series_points, series.data_point_triples,
+    federated.federated_stats_by_station_type, federated.sensor_coverage, series.series_points, series.data_point_triples,
     series.series_coverage, series.unmatched_series_points, graph.series_links, graph.sensor_overview,
     graph.coastal_stations_by_latitude, graph.graph_size, graph.graph_predicate_counts,
     graph.rejected_station_rows, graph.stations_from_graph, ingest.forecast_steps,
