@@ -118,3 +118,74 @@ FROM stations
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND elevation_m IS NOT NULL
 GROUP BY station_id
 """
+
+
+_FORECAST_CTES = """
+docs AS (
+  SELECT row_number() OVER () AS doc_id, station_id, fetched_at, payload,
+         CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN payload::JSON END AS doc
+  FROM forecast_payloads
+),
+steps AS (
+  SELECT d.doc_id, d.station_id, d.fetched_at, u.step, u.pos - 1 AS pos
+  FROM docs d, unnest(json_extract(d.doc, '$.properties.timeseries[*]')) WITH ORDINALITY AS u(step, pos)
+  WHERE json_type(d.doc) = 'OBJECT' AND json_type(d.doc, '$.properties.timeseries') = 'ARRAY'
+),
+flags AS (
+  SELECT doc_id,
+    bool_or(
+      json_type(step) IS DISTINCT FROM 'OBJECT'
+      OR json_type(step, '$.time') IS NULL OR json_type(step, '$.time') = 'NULL'
+      OR json_type(step, '$.data') IS DISTINCT FROM 'OBJECT'
+      OR json_type(step, '$.data.instant') IS DISTINCT FROM 'OBJECT'
+      OR json_type(step, '$.data.instant.details') IS DISTINCT FROM 'OBJECT'
+      OR (json_exists(step, '$.data.next_1_hours')
+          AND json_type(step, '$.data.next_1_hours.details') IS DISTINCT FROM 'OBJECT')
+      OR (json_exists(step, '$.data.next_6_hours')
+          AND json_type(step, '$.data.next_6_hours.details') IS DISTINCT FROM 'OBJECT')
+    ) AS bad_step,
+    bool_or(NOT coalesce(
+      regexp_full_match(json_extract_string(step, '$.time'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+      AND try_strptime(json_extract_string(step, '$.time'), '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL, false)
+    ) AS bad_time
+  FROM steps GROUP BY doc_id
+),
+judged AS (
+  SELECT d.doc_id, d.station_id, d.fetched_at, CASE
+    WHEN d.payload IS NULL THEN 'null'
+    WHEN d.doc IS NULL OR json_type(d.doc) <> 'OBJECT' THEN 'not_json'
+    WHEN json_type(d.doc, '$.properties.timeseries') IS DISTINCT FROM 'ARRAY' THEN 'no_timeseries'
+    WHEN coalesce(f.bad_step, false) THEN 'bad_step'
+    WHEN coalesce(f.bad_time, false) THEN 'bad_time'
+  END AS reason
+  FROM docs d LEFT JOIN flags f ON f.doc_id = d.doc_id
+),
+decoded AS (
+  SELECT s.station_id, s.fetched_at, CAST(s.pos AS INTEGER) AS step,
+    strptime(json_extract_string(s.step, '$.time'), '%Y-%m-%dT%H:%M:%SZ') AS timestamp,
+    CAST(json_extract(s.step, '$.data.instant.details.air_temperature') AS DOUBLE) AS temperature,
+    CAST(json_extract(s.step, '$.data.instant.details.wind_speed') AS DOUBLE) AS wind_speed,
+    CASE
+      WHEN json_exists(s.step, '$.data.next_1_hours')
+        THEN CAST(json_extract(s.step, '$.data.next_1_hours.details.precipitation_amount') AS DOUBLE)
+      WHEN json_exists(s.step, '$.data.next_6_hours')
+        THEN CAST(printf('%.1f', CAST(json_extract(s.step, '$.data.next_6_hours.details.precipitation_amount') AS DOUBLE) / 6) AS DOUBLE)
+    END AS precipitation,
+    json_exists(s.step, '$.data.next_1_hours') AS has_1h,
+    json_exists(s.step, '$.data.next_6_hours') AS has_6h
+  FROM steps s JOIN judged j ON j.doc_id = s.doc_id
+  WHERE j.reason IS NULL
+)"""
+
+FORECAST_STEPS_SQL = f"WITH {_FORECAST_CTES}\nSELECT * FROM decoded"
+
+QUARANTINED_DOCUMENTS_SQL = f"WITH {_FORECAST_CTES}\nSELECT station_id, fetched_at, reason FROM judged WHERE reason IS NOT NULL"
+
+INGESTED_MEASUREMENTS_SQL = f"""WITH {_FORECAST_CTES}
+SELECT station_id, timestamp, temperature, wind_speed, precipitation FROM decoded WHERE temperature IS NOT NULL"""
+
+NEWEST_FORECAST_ROWS_SQL = f"""WITH {_FORECAST_CTES}
+SELECT station_id, timestamp, temperature, wind_speed, precipitation, fetched_at FROM decoded
+WHERE temperature IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id, timestamp
+  ORDER BY fetched_at DESC, temperature DESC, wind_speed DESC NULLS LAST, precipitation DESC NULLS LAST) = 1"""
