@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ntriples import triple_line
-from ..functions.terms import TRIPLE_COLUMNS, TRIPLE_DDL
+from ..functions.terms import TRIPLE_COLUMNS
 from ..operators.asset_graph import (
     Graph,
     asset_graph,
     collect_measurands,
-    predicate_kinds,
     series_links as link_rows,
     station_args,
     station_template,
