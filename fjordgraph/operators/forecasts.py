@@ -91,6 +91,15 @@ def spread_documents(payloads: DataFrame) -> DataFrame:
     return payloads.repartition(cores)
 
 
+def _ends_as_object(text: Column) -> Column:
+    """The text ends with the object's closing brace, after trailing JSON whitespace.
+
+    The VARIANT parser stops after the first value and ignores what follows, so
+    this rejects an object followed by other text.
+    """
+    return F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+
+
 def _computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Add column ``name`` computed by a one-row generator.
 
@@ -113,7 +122,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     s = F.col("steps")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null"))
-        .when(d.isNull() | ~_is_object(d, "$"), F.lit("not_json"))
+        .when(d.isNull() | ~_is_object(d, "$") | ~_ends_as_object(F.col("payload")), F.lit("not_json"))
         .when(s.isNull(), F.lit("no_timeseries"))
         .when(F.exists(s, bad_step), F.lit("bad_step"))
         .when(F.exists(s, bad_time), F.lit("bad_time"))

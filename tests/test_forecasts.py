@@ -68,6 +68,7 @@ def test_rejection_reasons_in_order(spark):
         "",
         '{"properties": {"timeseries": [',
         "[1, 2]",
+        '{"properties": {}} trailing',
         json.dumps({"properties": {"timeseries_v1": [good]}}),
         json.dumps({"properties": {"timeseries": {"a": 1}}}),
         _doc([good, {"time": "2026-03-01T01:00:00Z", "data": {}}]),
@@ -81,7 +82,7 @@ def test_rejection_reasons_in_order(spark):
     ]
     got = [r.reason for r in parse_payloads(_frame(spark, payloads)).orderBy("fetched_at").collect()]
     assert got == [
-        "null", "not_json", "not_json", "not_json", "no_timeseries", "no_timeseries",
+        "null", "not_json", "not_json", "not_json", "not_json", "no_timeseries", "no_timeseries",
         "bad_step", "bad_step", "bad_step", "bad_step", "bad_time", "bad_time", None, None,
     ]
 
