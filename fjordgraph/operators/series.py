@@ -215,10 +215,12 @@ def series_stats(
     ``avg = sum(total) / sum(points)``, never a mean of means. A series reached
     by two bindings counts twice, as in a join of bindings and points.
     """
-    partials = series_partials(st, resources, bounds, with_times=False)
+    partials = series_partials(st, resources, bounds, with_times=False).withColumnsRenamed(
+        {"resource": "_series_resource", "id": "_series_id"}
+    )
     joined = bindings.join(
         partials,
-        (bindings[resource_col] == partials["resource"]) & (bindings[id_col] == partials["id"]),
+        (F.col(resource_col) == F.col("_series_resource")) & (F.col(id_col) == F.col("_series_id")),
         "inner",
     )
     extra = [F.count_distinct(c).alias(a) for a, c in (distinct_counts or {}).items()]

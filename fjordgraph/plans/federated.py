@@ -181,10 +181,10 @@ def sensor_coverage(
         + [(Var("measurand"), RDFS_LABEL, Var("measurand_name"))]
     )
     bindings = match(ctx.graph, pats)
-    partials = series_partials(ctx.series())
+    partials = series_partials(ctx.series()).withColumnsRenamed({"resource": "_series_resource", "id": "_series_id"})
     joined = bindings.join(
         partials,
-        (bindings["resource"] == partials["resource"]) & (bindings["external_id"] == partials["id"]),
+        (F.col("resource") == F.col("_series_resource")) & (F.col("external_id") == F.col("_series_id")),
         "left",
     )
     return joined.select(
