@@ -19,6 +19,26 @@ from ..vocabulary import SENSOR_INFIX, Namespace
 from .templates import union_all
 
 
+# Ways a station's rows are spread when points are joined to their series; a
+# station holding a large share of all rows is split over this many tasks.
+JOIN_SALT = 16
+
+
+def salted_join(small: DataFrame, big: DataFrame, key: str, salt_from: list[str], salt: int = JOIN_SALT) -> DataFrame:
+    """Inner join on ``key`` that splits each key's rows of ``big`` over ``salt`` tasks.
+
+    ``big`` rows get a salt from a hash of ``salt_from`` columns; ``small`` rows
+    are repeated once per salt value. The small side is the per-sensor
+    bindings, so the repetition is cheap, while a hot station's measurement
+    rows no longer meet in one task.
+    """
+    if salt <= 1:
+        return small.join(big, key, "inner")
+    big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(salt)))
+    small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+    return small.join(big, [key, "_salt"], "inner").drop("_salt")
+
+
 def key_from_series_id(series_id: Column, suffix: str) -> Column:
     """The native key inside a series id ending in ``suffix``, or null if it does not end so."""
     return F.when(
@@ -240,12 +260,13 @@ def attach_series(
     bounds: Bounds | None = None,
     id_col: str = "external_id",
     resource_col: str = "resource",
+    salt: int = JOIN_SALT,
 ) -> DataFrame:
     """Join each binding to the points of its series: the bindings' columns plus ``timestamp, value``.
 
     The join runs on the wide table's own key, recovered from the series id, so
-    no id is computed per measurement row and adaptive execution can split a
-    hot key.
+    no id is computed per measurement row, and it is salted so that a station
+    with a large share of all rows is split over ``salt`` tasks.
     """
     resources = st.pick(resources)
     bounds = bounds or Bounds()
@@ -261,7 +282,8 @@ def attach_series(
             F.col(st.time).alias("timestamp"),
             F.col(r).cast("double").alias("value"),
         )
-        parts.append(sel.join(pts, "_series_key", "inner").select(*out_cols, "timestamp", "value"))
+        joined = salted_join(sel, pts, "_series_key", ["timestamp"], salt)
+        parts.append(joined.select(*out_cols, "timestamp", "value"))
     return union_all(parts)
 
 
@@ -271,6 +293,7 @@ def data_point_triples(
     row_key: Column,
     ns: Namespace | None = None,
     resources=None,
+    salt: int = JOIN_SALT,
 ) -> DataFrame:
     """Each point of a linked series as three triples, without storing them.
 
@@ -293,7 +316,7 @@ def data_point_triples(
             F.col(r).cast("double").alias("_value"),
             F.concat(F.lit("_:dp"), F.md5(F.concat_ws("|", F.lit(r), F.col("_row_key")))).alias("_point"),
         )
-        parts.append(sel.join(pts, "_series_key", "inner"))
+        parts.append(salted_join(sel, pts, "_series_key", ["_ts"], salt))
     points = union_all(parts)
     null_s, null_d, null_t = (F.lit(None).cast(t) for t in ("string", "double", "timestamp_ntz"))
     triples = F.array(
