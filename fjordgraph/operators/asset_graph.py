@@ -168,10 +168,11 @@ def _link_statements(ns: Namespace) -> list[tuple[str, str, str, str]]:
 
 @dataclass(frozen=True)
 class Graph:
-    """A triples DataFrame and the object kind of each predicate."""
+    """A triples DataFrame, the object kind of each predicate and, if stored, its size on disk."""
 
     triples: DataFrame
     kinds: dict[str, str] = field(default_factory=dict)
+    size_bytes: int | None = None
 
 
 def predicate_kinds(ns: Namespace) -> dict[str, str]:

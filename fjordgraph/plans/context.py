@@ -13,7 +13,7 @@ from ..functions.terms import TRIPLE_COLUMNS, TRIPLE_DDL
 from ..operators.asset_graph import Graph, Measurand, asset_graph, collect_measurands, predicate_kinds
 from ..operators.series import SeriesTable
 from ..sources import tables
-from ..sources.store import files_fingerprint, first_complete, shared_dir
+from ..sources.store import files_fingerprint, first_complete, shared_dir, stored_size
 from ..vocabulary import Namespace
 
 
@@ -44,7 +44,7 @@ class WeatherContext:
 def stored_graph(spark: SparkSession, path: str, ns: Namespace) -> Graph:
     """A graph written by :func:`store_graph`, partitioned by predicate."""
     df = spark.read.schema(TRIPLE_DDL).parquet(path).select(*TRIPLE_COLUMNS)
-    return Graph(df, predicate_kinds(ns))
+    return Graph(df, predicate_kinds(ns), stored_size(spark, path))
 
 
 def store_graph(graph: Graph, path: str) -> None:

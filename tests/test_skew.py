@@ -59,3 +59,22 @@ def test_hot_station_reaches_the_shuffle_as_one_partial_row_per_task(spark, sf00
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_large_graphs_cut_hops_to_the_nodes_reached_and_keep_results(spark, sf001):
+    from fjordgraph.plans import graph
+
+    small = spark_rows(federated.federated_stats_all_measurands(spark, sf001))
+    small_overview = spark_rows(graph.sensor_overview(spark, sf001))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1024")
+    try:
+        df = federated.federated_stats_all_measurands(spark, sf001)
+        rows = spark_rows(df)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        overview = spark_rows(graph.sensor_overview(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "LeftSemi" in plan
+    assert_same_bag(rows, small)
+    assert_same_bag(overview, small_overview)
