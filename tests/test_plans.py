@@ -67,6 +67,8 @@ def test_one_station_filter_reaches_the_scan_and_top_k_is_planned(spark, sf0001)
 def test_resource_filter_prunes_other_columns(spark, sf0001):
     from pyspark.sql import functions as F
 
-    df = series.series_points(spark, sf0001).where(F.col("resource") == "wind_speed")
+    from fjordgraph.operators.series import resource_union
+
+    df = resource_union(series._series_table(spark, sf0001)).where(F.col("resource") == "wind_speed")
     (scan,) = _scan_blocks(plan(spark, df), "measurements")
     assert "ReadSchema: struct<station_id:string,timestamp:timestamp_ntz,wind_speed:double>" in scan
