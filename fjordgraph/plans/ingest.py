@@ -150,7 +150,7 @@ flags AS (
     ) AS bad_time
   FROM steps GROUP BY doc_id
 ),
-judged AS (
+classified AS (
   SELECT d.doc_id, d.station_id, d.fetched_at, CASE
     WHEN d.payload IS NULL THEN 'null'
     WHEN d.doc IS NULL OR json_type(d.doc) <> 'OBJECT' THEN 'not_json'
@@ -173,13 +173,13 @@ decoded AS (
     END AS precipitation,
     json_exists(s.step, '$.data.next_1_hours') AS has_1h,
     json_exists(s.step, '$.data.next_6_hours') AS has_6h
-  FROM steps s JOIN judged j ON j.doc_id = s.doc_id
+  FROM steps s JOIN classified j ON j.doc_id = s.doc_id
   WHERE j.reason IS NULL
 )"""
 
 FORECAST_STEPS_SQL = f"WITH {_FORECAST_CTES}\nSELECT * FROM decoded"
 
-QUARANTINED_DOCUMENTS_SQL = f"WITH {_FORECAST_CTES}\nSELECT station_id, fetched_at, reason FROM judged WHERE reason IS NOT NULL"
+QUARANTINED_DOCUMENTS_SQL = f"WITH {_FORECAST_CTES}\nSELECT station_id, fetched_at, reason FROM classified WHERE reason IS NOT NULL"
 
 INGESTED_MEASUREMENTS_SQL = f"""WITH {_FORECAST_CTES}
 SELECT station_id, timestamp, temperature, wind_speed, precipitation FROM decoded WHERE temperature IS NOT NULL"""
