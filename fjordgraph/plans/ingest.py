@@ -17,7 +17,7 @@ from ..operators.forecasts import (
     spread_documents,
 )
 from ..sources import tables
-from ..sources.snapshots import SnapshotTable
+from ..sources.snapshots import PartitionedSnapshots, SnapshotTable
 from ..sources.store import run_dir
 
 DEFAULT_FORECAST_BASE = "https://forecast.example/compact"
@@ -60,23 +60,45 @@ def ingest_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     return SnapshotTable(spark, f"{out}/measurements", tables.MEASUREMENTS_SCHEMA).read()
 
 
+def newest_table(spark: SparkSession, table_dir: str) -> PartitionedSnapshots:
+    """The newest-forecast table, partitioned by the day of ``timestamp``."""
+    return PartitionedSnapshots(spark, table_dir, LATEST_SCHEMA, F.to_date(F.col("timestamp")))
+
+
+def merge_into_newest(table: PartitionedSnapshots, rows: DataFrame, number: int | None = None) -> bool:
+    """Upsert forecast rows (the measurement columns plus ``fetched_at``) into ``table``.
+
+    Only the days the rows reach are read, and only the days where a row wins
+    are rewritten, so the cost follows the batch, not the table. A row is
+    replaced only by one from a newer fetch. Returns whether the table changed.
+    """
+    days = table.partition_values(rows)
+    if not days:
+        return False
+    merged, changes = merge_newest(table.read(days), rows)
+    changed_days = table.partition_values(changes)
+    if not changed_days:
+        return False
+    if number is None:
+        latest = table.latest_version()
+        number = 1 if latest is None else latest + 1
+    day = F.to_date(F.col("timestamp")).cast("string")
+    table.write_partitions(merged.where(day.isin(changed_days)), number)
+    return True
+
+
 def upsert_newest(spark: SparkSession, payloads: DataFrame, table_dir: str, quarantine_dir: str) -> bool:
     """Merge the newest forecast rows of ``payloads`` into the table at ``table_dir``.
 
     Keyed by ``(station_id, timestamp)``; a row is replaced only by one from a
-    newer fetch. When nothing would change no snapshot is written, so rerunning
+    newer fetch. When nothing would change nothing is written, so rerunning
     on the same input leaves the table as it is. Returns whether it changed.
     """
     parsed = parse_payloads(spread_documents(payloads)).persist()
     try:
         quarantined(parsed).write.mode("append").parquet(quarantine_dir)
         steps = steps_of(parsed).where(F.col("temperature").isNotNull()).select(*LATEST_COLUMNS)
-        table = SnapshotTable(spark, table_dir, LATEST_SCHEMA)
-        merged, changes = merge_newest(table.read_or_empty(), steps)
-        if changes.isEmpty():
-            return False
-        table.write(merged)
-        return True
+        return merge_into_newest(newest_table(spark, table_dir), steps)
     finally:
         parsed.unpersist()
 
@@ -85,7 +107,7 @@ def ingest_forecasts_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One measurement row per station and time, from the newest fetch, upserted into a table."""
     out = run_dir(spark, "forecasts_latest")
     upsert_newest(spark, tables.forecast_payloads(spark, base_dir), f"{out}/latest", f"{out}/quarantine")
-    return SnapshotTable(spark, f"{out}/latest", LATEST_SCHEMA).read_or_empty()
+    return newest_table(spark, f"{out}/latest").read()
 
 
 def request_urls(stations: DataFrame, base: str = DEFAULT_FORECAST_BASE) -> DataFrame:

@@ -118,3 +118,65 @@ class BatchLog:
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
+
+
+_PART = "_part"
+
+
+class PartitionedSnapshots:
+    """A keyed table kept as per-partition snapshots, so an upsert rewrites only what it touches.
+
+    Each write lands in a new version folder ``v<n>-<id>/`` holding one
+    sub-folder per partition value it rewrites; the table is, for every
+    partition value, its copy in the newest complete version. The partition
+    value is computed from the rows by ``partition`` (for example the day of a
+    timestamp), so a key always falls in one partition and merging a batch
+    needs only the partitions the batch reaches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, partition):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition = partition
+
+    def versions(self) -> list[tuple[int, str]]:
+        out = []
+        for name in list_dirs(self.spark, self.path):
+            m = _NAME.match(name)
+            if m and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out.append((int(m.group(1)), f"{self.path}/{name}"))
+        return sorted(out)
+
+    def latest_version(self) -> int | None:
+        vs = self.versions()
+        return vs[-1][0] if vs else None
+
+    def current(self) -> dict[str, str]:
+        """Partition value to the folder of its newest copy."""
+        found: dict[str, str] = {}
+        for _, folder in self.versions():
+            for sub in list_dirs(self.spark, folder):
+                if sub.startswith(f"{_PART}="):
+                    found[sub[len(_PART) + 1:]] = f"{folder}/{sub}"
+        return found
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def read(self, values: list[str] | None = None) -> DataFrame:
+        """The whole table, or only the partitions named in ``values``."""
+        cur = self.current()
+        keep = cur.values() if values is None else [cur[v] for v in values if v in cur]
+        return self._read_paths(sorted(keep))
+
+    def partition_values(self, df: DataFrame) -> list[str]:
+        """Distinct partition values of ``df``: one per calendar day or bucket, a short list."""
+        return sorted(r[0] for r in df.select(self.partition.cast("string")).distinct().collect() if r[0] is not None)
+
+    def write_partitions(self, df: DataFrame, number: int) -> None:
+        """Write ``df`` as version ``number``, replacing the partitions its rows fall in."""
+        target = f"{self.path}/v{number:012d}-{uuid.uuid4().hex[:12]}"
+        df.withColumn(_PART, self.partition.cast("string")).write.mode("errorifexists").partitionBy(_PART).parquet(target)

@@ -18,13 +18,12 @@ from ..operators.forecasts import (
     LATEST_COLUMNS,
     forecast_steps,
     measurement_rows,
-    merge_newest,
     parse_payloads,
     quarantined,
     spread_documents,
 )
-from ..plans.ingest import LATEST_SCHEMA
-from ..sources.snapshots import BatchLog, SnapshotTable
+from ..plans.ingest import merge_into_newest, newest_table
+from ..sources.snapshots import BatchLog
 from ..sources.tables import FORECAST_PAYLOADS_SCHEMA, MEASUREMENTS_SCHEMA
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -85,23 +84,22 @@ def start_upsert_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each batch's newest rows into the keyed table; an older fetch never replaces a newer one."""
-    table = SnapshotTable(spark, table_dir, LATEST_SCHEMA)
+    table = newest_table(spark, table_dir)
     quarantine = BatchLog(spark, quarantine_dir, QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
         latest = table.latest_version()
-        if latest is not None and latest >= number and quarantine.has_batch(batch_id):
+        done = latest is not None and latest >= number
+        if done and quarantine.has_batch(batch_id):
             return
         parsed = parse_payloads(spread_documents(batch)).persist()
         try:
             quarantine.write(quarantined(parsed), batch_id)
-            if latest is not None and latest >= number:
+            if done:
                 return
             steps = forecast_steps(parsed).where(F.col("temperature").isNotNull()).select(*LATEST_COLUMNS)
-            merged, changes = merge_newest(table.read_or_empty(), steps)
-            if not changes.isEmpty():
-                table.write(merged, number)
+            merge_into_newest(table, steps, number)
         finally:
             parsed.unpersist()
 
@@ -113,4 +111,4 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_newest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return SnapshotTable(spark, table_dir, LATEST_SCHEMA).read_or_empty()
+    return newest_table(spark, table_dir).read()

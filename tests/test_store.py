@@ -45,3 +45,24 @@ def test_a_replayed_batch_is_written_once(spark, tmp_path):
     assert log.write(spark.range(2).withColumnRenamed("id", "k"), 0) is False
     assert log.write(spark.range(3).withColumnRenamed("id", "k"), 1) is True
     assert log.read().count() == 5
+
+
+def test_an_upsert_rewrites_only_the_days_it_changes(spark, tmp_path):
+    from datetime import datetime
+
+    from fjordgraph.plans.ingest import merge_into_newest, newest_table
+    from fjordgraph.sources.store import list_dirs
+
+    cols = "station_id string, timestamp timestamp_ntz, temperature double, wind_speed double, precipitation double, fetched_at timestamp_ntz"
+    d1, d2 = datetime(2026, 3, 1, 6), datetime(2026, 3, 2, 6)
+    old, new = datetime(2026, 2, 28), datetime(2026, 3, 1)
+    table = newest_table(spark, str(tmp_path / "newest"))
+    first = spark.createDataFrame([("S", d1, 1.0, None, None, old), ("S", d2, 2.0, None, None, old)], cols)
+    assert merge_into_newest(table, first) is True
+    second = spark.createDataFrame([("S", d2, 5.0, None, None, new), ("S", d1, 0.0, None, None, datetime(2026, 2, 1))], cols)
+    assert merge_into_newest(table, second) is True
+    (_, newest_folder), = table.versions()[-1:]
+    assert list_dirs(spark, newest_folder) == ["_part=2026-03-02"]
+    got = sorted((r.timestamp, r.temperature) for r in table.read().collect())
+    assert got == [(d1, 1.0), (d2, 5.0)]
+    assert merge_into_newest(table, second) is False
