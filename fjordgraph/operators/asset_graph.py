@@ -199,39 +199,38 @@ def asset_graph(
     """
     ns = ns or Namespace()
     vocab = vocab if vocab is not None else collect_measurands(measurands)
+    if expand == "union":
+        return lazy_asset_graph(stations, measurands, ns, vocab)
+    if expand != "inline":
+        raise ValueError("expand must be 'union' or 'inline'")
     s_tpl, n_tpl = station_template(ns), sensor_template(ns)
-    args = station_args(ns)
     muni = municipality_iri(ns, F.col("municipality"))
     stype = station_type_iri(ns, F.col("station_type"))
-    if expand == "inline":
-        link_structs = []
-        for m in vocab:
-            external_id = F.concat(F.col("station_id"), F.lit(SENSOR_INFIX + m.name))
-            station = mint_iri(ns.ns, F.col("station_id"))
-            sensor = mint_iri(ns.ns, external_id)
-            series = mint_iri(ns.series_prefix, external_id)
-            link_structs += template_structs(
-                n_tpl,
-                {"station_uri": station, "sensor_uri": sensor, "measurand": F.lit(ns.term(m.iri))},
-            )
-            link_structs += [
-                F.when(sensor.isNotNull(), triple_struct(sensor, ns.has_timeseries, "iri", series)),
-                F.when(series.isNotNull(), triple_struct(series, ns.has_external_id, "string", external_id)),
-                F.when(series.isNotNull(), triple_struct(series, ns.has_resource, "string", F.lit(m.name))),
-            ]
-        structs = (
-            template_structs(s_tpl, args)
-            + [
-                F.when(muni.isNotNull(), triple_struct(muni, RDFS_LABEL, "string", F.col("municipality"))),
-                F.when(stype.isNotNull(), triple_struct(stype, RDFS_LABEL, "string", F.col("station_type"))),
-            ]
-            + link_structs
+    station = mint_iri(ns.ns, F.col("station_id"))
+    link_structs = []
+    for m in vocab:
+        external_id = F.concat(F.col("station_id"), F.lit(SENSOR_INFIX + m.name))
+        sensor = mint_iri(ns.ns, external_id)
+        series = mint_iri(ns.series_prefix, external_id)
+        link_structs += template_structs(
+            n_tpl, {"station_uri": station, "sensor_uri": sensor, "measurand": F.lit(ns.term(m.iri))}
         )
-        station_part = stations.select(
-            F.inline(F.filter(F.array(*structs), lambda t: t.isNotNull()))
-        ).select(*TRIPLE_COLUMNS)
-    else:
-        return lazy_asset_graph(stations, measurands, ns, vocab)
+        link_structs += [
+            F.when(sensor.isNotNull(), triple_struct(sensor, ns.has_timeseries, "iri", series)),
+            F.when(series.isNotNull(), triple_struct(series, ns.has_external_id, "string", external_id)),
+            F.when(series.isNotNull(), triple_struct(series, ns.has_resource, "string", F.lit(m.name))),
+        ]
+    structs = (
+        template_structs(s_tpl, station_args(ns))
+        + [
+            F.when(muni.isNotNull(), triple_struct(muni, RDFS_LABEL, "string", F.col("municipality"))),
+            F.when(stype.isNotNull(), triple_struct(stype, RDFS_LABEL, "string", F.col("station_type"))),
+        ]
+        + link_structs
+    )
+    station_part = stations.select(F.inline(F.filter(F.array(*structs), lambda t: t.isNotNull()))).select(
+        *TRIPLE_COLUMNS
+    )
     triples = union_all([station_part, measurand_triples(measurands, ns)]).distinct()
     return Graph(triples, predicate_kinds(ns))
 
