@@ -96,12 +96,14 @@ def extend_graph(
     ns = ns or Namespace()
     existing = read_graph(spark, graph_path, ns).triples
     batch = asset_graph(stations, measurands, ns, expand="inline").triples
-    new = batch.join(existing, _null_safe_key(batch, existing), "left_anti")
-    added = new.count()
-    if added:
-        write_new = new.select(*TRIPLE_COLUMNS)
-        write_new.write.mode("append").partitionBy("p").parquet(graph_path)
-    return added
+    new = batch.join(existing, _null_safe_key(batch, existing), "left_anti").select(*TRIPLE_COLUMNS).persist()
+    try:
+        added = new.count()
+        if added:
+            new.write.mode("append").partitionBy("p").parquet(graph_path)
+        return added
+    finally:
+        new.unpersist()
 
 
 def ntriples_lines(triples: DataFrame) -> DataFrame:
