@@ -79,6 +79,17 @@ class SeriesTable:
         return tuple(resources)
 
 
+def zone_less(t: datetime) -> Column:
+    """A ``timestamp_ntz`` literal with the same wall-clock fields as ``t``.
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone shifts it.
+    """
+    if t.tzinfo is not None:
+        raise ValueError("bounds are zone-less times; pass a naive datetime in UTC")
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Bounds:
     """Source-side limits on series rows: ``t1 <= time < t2`` and ``lo <= value <= hi``."""
@@ -91,9 +102,9 @@ class Bounds:
     def time_condition(self, ts: Column) -> Column | None:
         cond = None
         if self.t1 is not None:
-            cond = ts >= F.lit(self.t1).cast("timestamp_ntz")
+            cond = ts >= zone_less(self.t1)
         if self.t2 is not None:
-            upper = ts < F.lit(self.t2).cast("timestamp_ntz")
+            upper = ts < zone_less(self.t2)
             cond = upper if cond is None else cond & upper
         return cond
 

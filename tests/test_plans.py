@@ -72,3 +72,13 @@ def test_resource_filter_prunes_other_columns(spark, sf0001):
     df = resource_union(series._series_table(spark, sf0001)).where(F.col("resource") == "wind_speed")
     (scan,) = _scan_blocks(plan(spark, df), "measurements")
     assert "ReadSchema: struct<station_id:string,timestamp:timestamp_ntz,wind_speed:double>" in scan
+
+
+def test_window_bounds_do_not_depend_on_the_session_zone(spark, sf0001):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = sorted(tuple(r) for r in federated.federated_stats_window(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == sorted(tuple(r) for r in federated.federated_stats_window(spark, sf0001).collect())
