@@ -1,8 +1,9 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --py-files fjordgraph.zip -m fjordgraph federated_station_stats /data/weather /out/stats
+    python -m fjordgraph federated_station_stats /data/weather /out/stats
 
-The output folder must not exist yet. The session's ``spark.checkpoint.dir``
+The output folder must not exist yet. The session takes its master and
+settings from ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``. The session's ``spark.checkpoint.dir``
 must name a folder shared by the cluster, for the tables jobs keep there.
 """
 
