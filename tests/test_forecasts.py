@@ -5,6 +5,8 @@ import re
 from datetime import datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fjordgraph.operators.forecasts import forecast_steps, measurement_rows, merge_newest, newest_rows, parse_payloads
@@ -194,3 +196,60 @@ def test_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
     assert ingest.upsert_newest(spark, payloads, table, quarantine) is False
     latest = ingest.ingest_forecasts_latest(spark, sf001)
     assert latest.groupBy("station_id", "timestamp").count().where("count > 1").count() == 0
+
+
+# Random forecast documents, made up for the test: optional blocks and leaves,
+# JSON nulls, odd times and cut-off text.
+_amounts = st.one_of(st.none(), st.floats(0, 60, allow_nan=False).map(lambda x: round(x, 1)))
+_block = st.one_of(
+    st.just("absent"),
+    st.just(None),
+    st.just({"summary": {"symbol_code": "rain"}}),
+    _amounts.map(lambda a: {"details": {} if a is None else {"precipitation_amount": a}}),
+)
+_time = st.one_of(
+    st.datetimes(datetime(2026, 3, 1), datetime(2026, 4, 10)).map(lambda t: t.strftime("%Y-%m-%dT%H:%M:%SZ")),
+    st.sampled_from(["2026-03-01 01:00:00", "2026-02-30T01:00:00Z", None, 5]),
+)
+
+
+@st.composite
+def _steps(draw):
+    step = {"time": draw(_time)}
+    if draw(st.booleans()) and step["time"] is None:
+        del step["time"]
+    details = {}
+    for leaf in ("air_temperature", "wind_speed"):
+        value = draw(st.one_of(st.just("absent"), st.floats(-40, 40, allow_nan=False).map(lambda x: round(x, 1))))
+        if value != "absent":
+            details[leaf] = value
+    data = {"instant": {"details": details}} if draw(st.integers(0, 9)) else {"instant": {}}
+    for name in ("next_1_hours", "next_6_hours"):
+        block = draw(_block)
+        if block != "absent":
+            data[name] = block
+    step["data"] = data
+    return step
+
+
+_payloads = st.one_of(
+    st.lists(_steps(), max_size=4).map(lambda s: _doc(s)),
+    st.lists(_steps(), min_size=1, max_size=3).map(lambda s: _doc(s)[: len(_doc(s)) // 2]),
+    st.sampled_from([None, "", "[]", '{"properties": {"timeseries": 3}}']),
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_payloads, min_size=1, max_size=6))
+def test_random_documents_read_as_plain_python_reads_them(spark, payloads):
+    frame = _frame(spark, payloads)
+    parsed = parse_payloads(frame)
+    got_reasons = [r.reason for r in parsed.orderBy("fetched_at").collect()]
+    exp_reasons, exp_rows = [], []
+    for i, p in enumerate(payloads):
+        reason, rows = _python_reason_and_rows(p)
+        exp_reasons.append(reason)
+        exp_rows += [("S1",) + row for row in rows]
+    assert got_reasons == exp_reasons
+    got_rows = [tuple(r) for r in measurement_rows(forecast_steps(parse_payloads(frame))).collect()]
+    assert_same_bag(got_rows, exp_rows)
