@@ -2,6 +2,8 @@
 
 import re
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fjordgraph.functions.ntriples import iri_text, string_text, double_lexical
@@ -52,3 +54,42 @@ def test_export_writes_one_valid_line_per_triple(spark, tmp_path):
     assert f'<{ns}Q1> <{ns}longitude> "1.0E7"^^<http://www.w3.org/2001/XMLSchema#double> .' in lines
     assert f'<{ns}Q1> <{ns}elevation> "-5"^^<http://www.w3.org/2001/XMLSchema#long> .' in lines
     assert f'<{ns}Q2> <{ns}installedYear> "2001"^^<http://www.w3.org/2001/XMLSchema#gYear> .' in lines
+
+
+def _unescape_literal(text: str) -> str:
+    assert text.startswith('"') and text.endswith('"')
+    out, i, body = [], 0, text[1:-1]
+    while i < len(body):
+        ch = body[i]
+        if ch == "\\":
+            out.append({"\\": "\\", '"': '"', "n": "\n", "r": "\r"}[body[i + 1]])
+            i += 2
+        else:
+            assert ch not in '"\n\r'
+            out.append(ch)
+            i += 1
+    return "".join(out)
+
+
+def _unescape_iri(text: str) -> str:
+    import urllib.parse
+
+    assert text.startswith("<") and text.endswith(">")
+    body = text[1:-1]
+    assert not any(c in body for c in '<>"{}|^`\\ ') and not any(ord(c) < 0x21 or 0x7F <= ord(c) < 0xA0 for c in body)
+    return urllib.parse.unquote(body, errors="strict")
+
+
+_texts = st.lists(st.text(alphabet=st.characters(blacklist_categories=["Cs"]), max_size=12), min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(_texts)
+def test_escaped_terms_decode_back_to_the_original(spark, texts):
+    # random text made up for the test; percent signs are left out of IRIs, which keep them as they are
+    iris = ["http://x/" + t.replace("%", "") for t in texts]
+    df = spark.createDataFrame(list(zip(texts, iris)), "t string, i string")
+    rows = df.select(string_text(F.col("t")).alias("lt"), iri_text(F.col("i")).alias("it"), "t", "i").collect()
+    for r in rows:
+        assert _unescape_literal(r.lt) == r.t
+        assert _unescape_iri(r.it) == r.i
