@@ -7,6 +7,10 @@ with the register, not with time, and no row is ever dropped as late. After
 each micro-batch the per-station totals are joined to the graph bindings,
 grouped by name and municipality, and written as a new snapshot of the result
 table, numbered by batch so a replayed batch writes nothing twice.
+
+The state is emitted in complete mode, so each batch recombines every
+selected station's totals: the cost per batch follows the number of stations,
+never the number of measurement rows read so far.
 """
 
 from __future__ import annotations
