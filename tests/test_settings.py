@@ -16,3 +16,20 @@ def test_bad_sizes_are_refused():
         scale_settings(-1, 8)
     with pytest.raises(ValueError):
         scale_settings(1, 0)
+
+
+def test_the_settings_apply_to_a_running_session(spark, sf0001):
+    from fjordgraph.plans import federated
+    from fjordgraph.settings import apply_settings
+
+    settings = scale_settings(50 * MB, 8)
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        apply_settings(spark, settings)
+        assert federated.federated_station_stats(spark, sf0001).count() > 0
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
