@@ -24,6 +24,7 @@ MOST_REPEATED_PERCENT = 50
 FEWEST_WORDS_FOR_COMMON = 150
 FARTHEST_CHARACTERS = 0.2
 FARTHEST_WORDS = 0.45
+PLACE_BITS = 26
 
 # The eight commonest words of each language.
 COMMON_WORDS = {
@@ -32,8 +33,8 @@ COMMON_WORDS = {
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un"),
     "es": ("de", "la", "que", "el", "en", "y", "a", "los"),
 }
-# Lower case, capitals, digits, sentence marks; everything else that is not white space is the last class.
-CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\"()\-]")
+# Capitals, digits and sentence marks. Lower case is a class too, and so is everything else but white space.
+CHARACTER_CLASSES = (r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\"()\-]")
 
 
 def _step(df: DataFrame, *keep: str, **new: Column) -> DataFrame:
@@ -47,6 +48,11 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.char_length(text) - F.char_length(F.regexp_replace(text, f"{pattern}+", ""))
 
 
+def _occurrences(text: Column, part: str) -> Column:
+    """How often ``part``, of plain letters and spaces, stands in ``text``."""
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))) / len(part)).cast("int")
+
+
 def _sum(terms: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, terms)
 
@@ -66,16 +72,25 @@ def js_distance(counts: list[Column], reference: list[Column]) -> Column:
 
 
 def _repeated_words(df: DataFrame, *keep: str) -> DataFrame:
-    """Add ``n_repeat_words``: words inside windows of three words that occur more than once in ``words``."""
+    """Add ``n_repeat_words``: words inside windows of three words that occur more than once in ``words``.
+
+    Windows are sorted as numbers that hold the top of their hash and their place, so equal ones meet;
+    the whole hashes are compared then.
+    """
     at: Callable[[str, Column], Column] = lambda name, i: F.get(F.col(name), i)
     windows = F.transform("words", lambda w, i: F.xxhash64(w, at("words", i + 1), at("words", i + 2)))
     full = F.slice(windows, 1, F.greatest(F.size("words") - 2, F.lit(0)))
     hashed = _step(df, *keep, windows=full)
-    numbered = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    none = F.array().cast("array<struct<h:bigint,i:int>>")
-    ordered = _step(hashed, *keep, ordered=F.when(F.size(F.array_distinct("windows")) < F.size("windows"), numbered).otherwise(none))
-    again = F.filter("ordered", lambda x, i: (x["h"] == at("ordered", i - 1)["h"]) | (x["h"] == at("ordered", i + 1)["h"]))
-    starts = _step(ordered, *keep, starts=F.transform(again, lambda x: x["i"]))
+    places = F.lit((1 << PLACE_BITS) - 1)
+    keys = F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(F.lit(-(1 << PLACE_BITS))).bitwiseOR(i.cast("long"))))
+    none = F.array().cast("array<bigint>")
+    ordered = _step(hashed, *keep, "windows", ordered=F.when(F.size(F.array_distinct("windows")) < F.size("windows"), keys).otherwise(none))
+    top = lambda key: F.shiftright(key, PLACE_BITS)
+    near = F.filter("ordered", lambda x, i: (top(x) == top(at("ordered", i - 1))) | (top(x) == top(at("ordered", i + 1))))
+    met = _step(ordered, *keep, "windows", met=F.transform(near, lambda x: x.bitwiseAND(places).cast("int")))
+    own = lambda i: at("windows", at("met", i))
+    again = F.filter("met", lambda x, i: (at("windows", x) == own(i - 1)) | (at("windows", x) == own(i + 1)))
+    starts = _step(met, *keep, starts=again)
     covered = F.array_union(F.array_union("starts", F.transform("starts", lambda i: i + 1)), F.transform("starts", lambda i: i + 2))
     return starts.select(*keep, F.size(covered).cast("long").alias("n_repeat_words"))
 
@@ -84,16 +99,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts for every whole text; a null text is empty. Other columns than id and text are ignored."""
     raw = _step(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id", "text", words=F.expr(f"regexp_extract_all(text, r'{WORD}', 0)"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(WORD)))
-    common = F.array(*[F.size("words") - F.size(F.array_remove("words", w)) for words in COMMON_WORDS.values() for w in words])
+    known = sorted({w for words in COMMON_WORDS.values() for w in words})
+    spaced = F.concat(F.lit(" "), F.array_join(F.filter("words", lambda w: w.isin(known)), "  "), F.lit(" "))
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "characters", "common"]
+    rare = F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", "")
     counted = _step(
-        _step(raw, "doc_id", "text", "words", lines=lines), "doc_id", "words",
+        _step(raw, "doc_id", "words", lines=lines, spaced=spaced, rare=rare), "doc_id", "words",
         n_words=F.size("words").cast("long"),
         word_chars=F.char_length(F.array_join("words", "")).cast("long"),
-        n_symbols=_matches(F.col("text"), SYMBOL).cast("long"),
+        n_symbols=_matches(F.col("rare"), SYMBOL).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        characters=F.array(*[_matches(F.col("text"), c) for c in CHARACTER_CLASSES]),
-        common=common,
+        characters=F.array(F.char_length("rare"), *[_matches(F.col("rare"), c) for c in CHARACTER_CLASSES]),
+        common=F.array(*[_occurrences(F.col("spaced"), f" {w} ") for words in COMMON_WORDS.values() for w in words]),
     )
     return _repeated_words(counted, *base)
 
@@ -103,8 +120,8 @@ def _histograms(stats: DataFrame) -> DataFrame:
     size = len(next(iter(COMMON_WORDS.values())))
     hits = [F.struct(_sum([F.get("common", F.lit(k * size + j)) for j in range(size)]).alias("hits"), F.lit(-k).alias("k")) for k in range(len(COMMON_WORDS))]
     chosen = stats.select("*", (-F.greatest(*hits)["k"]).alias("language"))
-    bins = {f"c{j}": F.get("characters", F.lit(j)).cast("double") for j in range(len(CHARACTER_CLASSES))}
-    bins[f"c{len(CHARACTER_CLASSES)}"] = F.greatest(F.lit(0.0), F.col("word_chars") - _sum([*bins.values()]))
+    rare, *classes = [F.get("characters", F.lit(j)).cast("double") for j in range(len(CHARACTER_CLASSES) + 1)]
+    bins = {f"c{j}": count for j, count in enumerate([F.col("word_chars") - rare, *classes, rare - _sum(classes)])}
     words = {f"w{j}": F.get("common", F.col("language") * size + j).cast("double") for j in range(size)}
     words[f"w{size}"] = F.col("n_words") - _sum([*words.values()])
     return chosen.withColumns(bins | words)

@@ -68,6 +68,7 @@ def decode_segment(data: bytes, first: int = 0, last: int | None = None) -> np.n
     exceptions, places, high = read("<u2", blocks), read("u1", patched), read("<u4", patched)
     packed = np.frombuffer(data, np.uint8, -1, at)
     last = blocks if last is None else min(last, blocks)
+    first = min(first, last)
     rows = np.zeros((last - first, BLOCK), np.uint32)
     for w in np.unique(width[first:last]).tolist():
         if w:
