@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import END_ID, Encoder, default_tokenizer, slices
+from .tokens import END_ID, default_tokenizer, encoder, slices
 
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 512
@@ -77,7 +77,7 @@ def pack_documents(
     path = tokenizer_path or default_tokenizer()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = Encoder(path), BestFit(capacity, open_sequences)
+        encode, bins = encoder(path), BestFit(capacity, open_sequences)
         base = TaskContext.get().partitionId() << TASK_SHIFT
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:

@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import END_ID, Encoder, default_tokenizer, slices
+from .tokens import END_ID, default_tokenizer, encoder, slices
 
 BLOCK = 256
-FITTING_SHARE = 0.9
+FITTING_SHARE = 0.98
 SEGMENT_TOKENS = 1 << 19
 
 
@@ -94,7 +94,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     kind = dict(docs.dtypes)["doc_id"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = Encoder(vocabulary), TaskContext.get().partitionId()
+        encode, task = encoder(vocabulary), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         ids: list[pa.Array] = []
         texts: list[bytes] = []

@@ -1,22 +1,25 @@
 """Token ids of whole texts from a vocabulary file of the tokenizers library.
 
 Byte-level vocabularies never merge across the gap before a space that follows another character, so a
-text is cut there and each distinct piece is encoded once. The ids are those of the whole text.
+text is cut there and each distinct piece is encoded once. A word is also cut off from the sentence marks
+behind it. The ids are those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
-import numpy as np
 import pyarrow as pa
 
 END_ID = 2
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_200_000
 DEFAULT_FILE = "byte_bpe_50k.json"
 _WIDE_GAP = re.compile(r"\s \s|  ")
+_MARKED_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([\n!-/:-@].*)", re.DOTALL)
 
 
 def default_tokenizer() -> str:
@@ -30,8 +33,14 @@ def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, rows)
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """The process's encoder for a vocabulary file; later tasks in the process find its pieces known."""
+    return Encoder(path)
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; made once per task."""
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering a bounded number of pieces."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -41,15 +50,20 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _learn(self, pieces: set[str]) -> None:
+        known = self.pieces
+        new = [p for p in pieces if p not in known]
+        marked = {p: m.groups() for p in new if (m := _MARKED_WORD.fullmatch(p))}
+        plain = list({part for pair in marked.values() for part in pair if part not in known}.union(p for p in new if p not in marked))
+        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        known.update(zip(plain, (array("I", e.ids).tobytes() for e in found)))
+        for piece, (word, marks) in marked.items():
+            known[piece] = known[word] + known[marks]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without an end id."""
         cut = [[t] if _WIDE_GAP.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t in texts]
         if len(self.pieces) > CACHED_PIECES:
             self.pieces.clear()
-        new = [p for p in set().union(*cut) if p not in self.pieces]
-        self.pieces.update(zip(new, self._encode(new)))
+        self._learn(set().union(*cut))
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
