@@ -21,7 +21,7 @@ from .tables import stored
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
-PART_ROWS = 50_000
+PART_ROWS = 4_000
 LANDING_ROWS = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
