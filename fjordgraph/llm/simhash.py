@@ -104,7 +104,8 @@ def linked_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFram
         budget = length * distance // len(chains)
         within = within & (F.bit_count(differs.bitwiseAND(mask)) <= budget if length < len(chains) else F.bit_count(differs) <= distance)
     same = (F.col("probes.start") == F.col("index.start")) & (F.col("probes.part") == F.col("index.part"))
-    return probes.alias("probes").join(index.alias("index"), same & within).select("u", "v")
+    # Spark sizes the probes as if they were not multiplied, and would send them to every task.
+    return probes.alias("probes").join(index.alias("index").hint("merge"), same & within).select("u", "v")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
