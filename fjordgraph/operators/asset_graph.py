@@ -18,10 +18,6 @@ from ..functions.terms import TRIPLE_COLUMNS, mint_iri, title_case, triple_struc
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, SENSOR_INFIX, Namespace
 from .templates import Iri, Param, Statement, Template, map_template, map_triples, template_structs, union_all
 
-# A measurand is a column of the wide measurement table; a lookup wider than
-# this is not a measurand list.
-MAX_MEASURANDS = 1024
-
 
 @dataclass(frozen=True)
 class Measurand:
@@ -31,11 +27,9 @@ class Measurand:
     unit: str
 
 
-def collect_measurands(measurands: DataFrame, max_rows: int = MAX_MEASURANDS) -> tuple[Measurand, ...]:
-    """Read the measurand lookup, checking it is no wider than ``max_rows``."""
-    rows = measurands.select("name", "iri", "label", "unit").where(F.col("name").isNotNull()).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"measurand lookup has more than {max_rows} rows")
+def collect_measurands(measurands: DataFrame) -> tuple[Measurand, ...]:
+    """Read the measurand lookup; each row names a column of the wide measurement table."""
+    rows = measurands.select("name", "iri", "label", "unit").where(F.col("name").isNotNull()).collect()
     found = {Measurand(r["name"], r["iri"], r["label"], r["unit"]) for r in rows}
     names = [m.name for m in found]
     if len(set(names)) != len(names):
@@ -168,11 +162,10 @@ def _link_statements(ns: Namespace) -> list[tuple[str, str, str, str]]:
 
 @dataclass(frozen=True)
 class Graph:
-    """A triples DataFrame, the object kind of each predicate and, if stored, its size on disk."""
+    """A triples DataFrame and the object kind of each predicate."""
 
     triples: DataFrame
     kinds: dict[str, str] = field(default_factory=dict)
-    size_bytes: int | None = None
 
 
 def predicate_kinds(ns: Namespace) -> dict[str, str]:

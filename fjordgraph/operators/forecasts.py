@@ -8,7 +8,8 @@ row per step with its position.
 A document is rejected, with the first reason that applies, when:
 
 * ``null``: the payload is null;
-* ``not_json``: it is not one JSON object (empty text included);
+* ``not_json``: it is not one JSON object (empty text included), or an object repeats a key, since
+  its values contradict each other then;
 * ``no_timeseries``: there is no array at ``properties.timeseries``;
 * ``bad_step``: a step lacks ``time``, ``data``, ``data.instant`` or its
   ``details``, or has a ``next_1_hours``/``next_6_hours`` value that is not an
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ..functions.rounding import round_half_even_exact
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
+END_MARKER = "end of payload"
 BLOCKS = ("next_1_hours", "next_6_hours")
 REASONS = ("null", "not_json", "no_timeseries", "bad_step", "bad_time")
 
@@ -78,26 +80,15 @@ def bad_time(step: Column) -> Column:
     return step_time(step).isNull()
 
 
-def spread_documents(payloads: DataFrame) -> DataFrame:
-    """Round-robin the documents over the cluster's cores when the scan yields fewer partitions.
+def _parse_one(text: Column) -> Column:
+    """The text's single JSON value as VARIANT; null if it is not exactly one.
 
-    Parsing is CPU-bound and documents are large, so a table stored in a few
-    big row groups would otherwise keep most cores idle. Inputs that already
-    have a partition per core are left as they are, with no shuffle.
+    The parser stops after a first value and ignores what follows. Inside an array that ends with a
+    marker, other text after the value breaks the array, adds an element or moves the marker.
     """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= cores:
-        return payloads
-    return payloads.repartition(cores)
-
-
-def _ends_as_object(text: Column) -> Column:
-    """The text ends with the object's closing brace, after trailing JSON whitespace.
-
-    The VARIANT parser stops after the first value and ignores what follows, so
-    this rejects an object followed by other text.
-    """
-    return F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+    wrapped = F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f'],"{END_MARKER}"]')))
+    alone = (_get(wrapped, "$[1]", "string") == END_MARKER) & ~_present(wrapped, "$[0][1]")
+    return F.when(alone & ~F.contains(text, F.lit(END_MARKER)), _get(wrapped, "$[0][0]", "variant"))
 
 
 def _computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
@@ -116,13 +107,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
     Each payload is parsed once; every check and field reads the parsed value.
     """
-    parsed = _computed_once(payloads, F.try_parse_json(F.col("payload")), "_doc")
+    parsed = _computed_once(payloads, _parse_one(F.col("payload")), "_doc")
     d = F.col("_doc")
     parsed = _computed_once(parsed, _get(d, "$.properties.timeseries", "array<variant>"), "steps")
     s = F.col("steps")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null"))
-        .when(d.isNull() | ~_is_object(d, "$") | ~_ends_as_object(F.col("payload")), F.lit("not_json"))
+        .when(d.isNull() | ~_is_object(d, "$"), F.lit("not_json"))
         .when(s.isNull(), F.lit("no_timeseries"))
         .when(F.exists(s, bad_step), F.lit("bad_step"))
         .when(F.exists(s, bad_time), F.lit("bad_time"))

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.terms import value_column
-from ..sources.store import broadcast_threshold
 from .asset_graph import Graph
 from .templates import Iri, Literal
 
@@ -101,48 +100,24 @@ def _pattern_frame(graph: Graph, pattern: Pattern) -> tuple[DataFrame, list[str]
     return df.select(*cols), names
 
 
-def hops_need_reducing(graph: Graph) -> bool:
-    """Whether pattern sides of this graph may be too large to broadcast."""
-    if graph.size_bytes is None:
-        return False
-    threshold = broadcast_threshold(graph.triples.sparkSession)
-    return threshold < 0 or graph.size_bytes > threshold
-
-
-def match(graph: Graph, patterns: list[Pattern], reduce_hops: bool | None = None) -> DataFrame:
+def match(graph: Graph, patterns: list[Pattern]) -> DataFrame:
     """All solutions of the patterns, one column per variable, in order of first use.
 
-    With ``reduce_hops``, a pattern whose subject variable was bound as an
-    object before (a hop along an edge, such as station to municipality or
-    sensor to measurand) is first cut to the subjects the solutions reach. Many
-    solutions share such a node, so joining on it would send a popular value
-    to one task; the cut side is small, so adaptive execution broadcasts it
-    and the solutions are not shuffled on the shared node at all. By default
-    hops are cut only for a stored graph larger than the broadcast threshold:
-    below it every pattern side is broadcast anyway, and the cut would only
-    add stages.
+    Each pattern is read and joined once, whatever the size of the graph. Where many solutions share a
+    node, such as a popular municipality, adaptive execution broadcasts a small side or splits the large one.
     """
     if not patterns:
         raise ValueError("no patterns")
     _check_kinds(patterns, graph)
-    if reduce_hops is None:
-        reduce_hops = hops_need_reducing(graph)
     acc, bound = _pattern_frame(graph, patterns[0])
-    as_object = {p[2].name for p in patterns[:1] if isinstance(p[2], Var)}
     for pattern in patterns[1:]:
         df, names = _pattern_frame(graph, pattern)
         shared = [n for n in names if n in bound]
         if not shared:
             raise ValueError(f"pattern {pattern} shares no variable with the patterns before it")
-        subject = pattern[0]
-        if reduce_hops and isinstance(subject, Var) and subject.name in as_object:
-            reached = acc.select(subject.name).distinct()
-            df = df.join(reached, subject.name, "left_semi")
         if len(shared) == len(names):
             acc = acc.join(df, on=shared, how="left_semi")
         else:
             acc = acc.join(df, on=shared, how="inner")
             bound += [n for n in names if n not in bound]
-        if isinstance(pattern[2], Var):
-            as_object.add(pattern[2].name)
     return acc

@@ -14,11 +14,10 @@ from ..operators.forecasts import (
     merge_newest,
     parse_payloads,
     quarantined,
-    spread_documents,
 )
 from ..sources import tables
 from ..sources.snapshots import PartitionedSnapshots, SnapshotTable
-from ..sources.store import run_dir
+from ..sources.store import path_exists, run_dir
 
 DEFAULT_FORECAST_BASE = "https://forecast.example/compact"
 
@@ -29,12 +28,25 @@ LATEST_SCHEMA = T.StructType(
 
 def forecast_steps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every step of every accepted document with decoded fields, before dropping steps without temperature."""
-    return steps_of(parse_payloads(spread_documents(tables.forecast_payloads(spark, base_dir))))
+    return steps_of(parse_payloads(tables.forecast_payloads(spark, base_dir)))
 
 
 def quarantine_forecast_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed documents that ingest rejects, with the first reason, so they can be refetched."""
-    return quarantined(parse_payloads(spread_documents(tables.forecast_payloads(spark, base_dir))))
+    return quarantined(parse_payloads(tables.forecast_payloads(spark, base_dir)))
+
+
+def add_to_quarantine(parsed: DataFrame, quarantine_dir: str) -> None:
+    """Append the rejected documents that the quarantine does not list yet.
+
+    A document is known by station, fetch time and reason, so a rerun adds nothing, while a document that
+    landed twice in one batch is listed twice.
+    """
+    spark, rejected = parsed.sparkSession, quarantined(parsed)
+    if path_exists(spark, quarantine_dir):
+        known = spark.read.schema(rejected.schema).parquet(quarantine_dir)
+        rejected = rejected.join(known, ["station_id", "fetched_at", "reason"], "left_anti")
+    rejected.write.mode("append").parquet(quarantine_dir)
 
 
 def ingest(spark: SparkSession, payloads: DataFrame, table_dir: str, quarantine_dir: str) -> int:
@@ -44,9 +56,9 @@ def ingest(spark: SparkSession, payloads: DataFrame, table_dir: str, quarantine_
     a new complete snapshot, and rejected documents are written to the
     quarantine folder. Returns the snapshot number.
     """
-    parsed = parse_payloads(spread_documents(payloads)).persist()
+    parsed = parse_payloads(payloads).persist()
     try:
-        quarantined(parsed).write.mode("append").parquet(quarantine_dir)
+        add_to_quarantine(parsed, quarantine_dir)
         table = SnapshotTable(spark, table_dir, tables.MEASUREMENTS_SCHEMA)
         return table.write(measurement_rows(steps_of(parsed)))
     finally:
@@ -94,9 +106,9 @@ def upsert_newest(spark: SparkSession, payloads: DataFrame, table_dir: str, quar
     newer fetch. When nothing would change nothing is written, so rerunning
     on the same input leaves the table as it is. Returns whether it changed.
     """
-    parsed = parse_payloads(spread_documents(payloads)).persist()
+    parsed = parse_payloads(payloads).persist()
     try:
-        quarantined(parsed).write.mode("append").parquet(quarantine_dir)
+        add_to_quarantine(parsed, quarantine_dir)
         steps = steps_of(parsed).where(F.col("temperature").isNotNull()).select(*LATEST_COLUMNS)
         return merge_into_newest(newest_table(spark, table_dir), steps)
     finally:

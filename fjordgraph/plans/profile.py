@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rounding import round_tenths_half_away
@@ -19,11 +19,22 @@ def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def exact_mean(value: Column) -> Column:
+    """Mean of doubles as written, so that a tie such as 4.45 stays one however the rows are split.
+
+    Values are summed as decimals; a group with a NaN, an infinity or a value too large for that is
+    averaged as doubles.
+    """
+    exact = value.try_cast("decimal(28,10)")
+    total = F.sum(exact).cast("double") / F.nullif(F.count(value), F.lit(0))
+    return F.when(F.count(exact) == F.count(value), total).otherwise(F.avg(value))
+
+
 def temperature_groups(measurements: DataFrame) -> DataFrame:
     """Per station id: minimum, mean, maximum temperature and rows, before rounding."""
     return measurements.groupBy("station_id").agg(
         F.min("temperature").alias("min_raw"),
-        F.avg("temperature").alias("avg_raw"),
+        exact_mean(F.col("temperature")).alias("avg_raw"),
         F.max("temperature").alias("max_raw"),
         F.count(F.lit(1)).alias("data_points"),
     )

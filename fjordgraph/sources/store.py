@@ -77,25 +77,3 @@ def first_complete(spark: SparkSession, parent: str, leaf: str) -> str | None:
         if path_exists(spark, f"{candidate}/_SUCCESS"):
             return candidate
     return None
-
-
-def stored_size(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path``, from the file system's metadata."""
-    p, fs = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
-          "t": 1 << 40, "tb": 1 << 40}
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; -1 when broadcasting is off."""
-    import re
-
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
-    m = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
-    if not m or m.group(2) not in _UNITS:
-        return 10 << 20
-    value = int(m.group(1))
-    return -1 if value < 0 else value * _UNITS[m.group(2)]

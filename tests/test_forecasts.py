@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import datetime
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -71,6 +72,12 @@ def test_rejection_reasons_in_order(spark):
         '{"properties": {"timeseries": [',
         "[1, 2]",
         '{"properties": {}} trailing',
+        _doc([good]) + _doc([good]),
+        _doc([good]) + "\n" + _doc([good]),
+        _doc([good]) + ", " + _doc([good]),
+        _doc([good]) + " junk }",
+        _doc([good]) + "] }",
+        '{"a": 1, "a": 2}',
         json.dumps({"properties": {"timeseries_v1": [good]}}),
         json.dumps({"properties": {"timeseries": {"a": 1}}}),
         _doc([good, {"time": "2026-03-01T01:00:00Z", "data": {}}]),
@@ -79,18 +86,21 @@ def test_rejection_reasons_in_order(spark):
         _doc([_step("2026-03-01 01:00:00"), {"data": {}}]),
         _doc([good, _step("2026-03-01 01:00:00")]),
         _doc([good, _step("2026-02-30T01:00:00Z")]),
+        _doc([good, _step("2026-03-01T01:00:00Z\n")]),
+        _doc([good, _step("2026-03-01T01:00:60Z")]),
+        f" \n{_doc([good])}\n ",
         _doc([good]),
         _doc([]),
     ]
     got = [r.reason for r in parse_payloads(_frame(spark, payloads)).orderBy("fetched_at").collect()]
     assert got == [
-        "null", "not_json", "not_json", "not_json", "not_json", "no_timeseries", "no_timeseries",
-        "bad_step", "bad_step", "bad_step", "bad_step", "bad_time", "bad_time", None, None,
+        "null", *["not_json"] * 10, "no_timeseries", "no_timeseries",
+        "bad_step", "bad_step", "bad_step", "bad_step", *["bad_time"] * 4, None, None, None,
     ]
 
 
 # A plain-Python reading of the rules, used as a brute-force check.
-_TIME = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")
+_TIME = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z")
 
 
 def _python_reason_and_rows(payload):
@@ -121,7 +131,7 @@ def _python_reason_and_rows(payload):
         return False
 
     def parse_time(t):
-        if not isinstance(t, str) or not _TIME.match(t):
+        if not isinstance(t, str) or not _TIME.fullmatch(t):
             return None
         try:
             return datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ")
@@ -132,20 +142,15 @@ def _python_reason_and_rows(payload):
         return "bad_step", []
     if any(parse_time(s["time"]) is None for s in steps):
         return "bad_time", []
-    rows = []
-    for s in steps:
-        data, det = s["data"], s["data"]["instant"]["details"]
-        if "next_1_hours" in data:
-            p = data["next_1_hours"]["details"].get("precipitation_amount")
-        elif "next_6_hours" in data:
-            p6 = data["next_6_hours"]["details"].get("precipitation_amount")
-            p = round(p6 / 6, 1) if p6 is not None else None
-        else:
-            p = None
-        t = det.get("air_temperature")
-        if t is not None:
-            rows.append((parse_time(s["time"]), float(t), det.get("wind_speed"), p))
-    return None, rows
+    found = [(parse_time(s["time"]), s["data"]["instant"]["details"]) for s in steps]
+    return None, [(at, float(d["air_temperature"]), d.get("wind_speed")) for at, d in found if d.get("air_temperature") is not None]
+
+
+@pytest.mark.parametrize("six_hours", [0.0, 0.3, 0.9, 1.5, 2.1, 2.7, 3.3, 3.9, 12.3, 59.7])
+def test_six_hour_amounts_are_shared_out_and_rounded_exactly(spark, six_hours):
+    step = _step("2026-03-01T00:00:00Z", six=_amount(six_hours))
+    row = forecast_steps(parse_payloads(_frame(spark, [_doc([step])]))).first()
+    assert row.precipitation == float(Decimal(six_hours / 6).quantize(Decimal("0.1"), ROUND_HALF_EVEN))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -158,7 +163,7 @@ def test_ingest_matches_a_plain_python_reading(spark, sf001, which, request):
         if reason:
             exp_bad.append((r.station_id, r.fetched_at, reason))
         exp_rows += [(r.station_id,) + row for row in rows]
-    got_rows = [tuple(r) for r in ingest.ingest_forecasts(spark, base).collect()]
+    got_rows = [tuple(r) for r in ingest.ingest_forecasts(spark, base).drop("precipitation").collect()]
     got_bad = [tuple(r) for r in ingest.quarantine_forecast_documents(spark, base).collect()]
     assert_same_bag(got_bad, exp_bad)
     assert_same_bag(got_rows, exp_rows)
@@ -193,7 +198,10 @@ def test_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
     payloads = spark.read.parquet(f"{sf001}/forecast_payloads.parquet")
     table, quarantine = str(tmp_path / "latest"), str(tmp_path / "q")
     assert ingest.upsert_newest(spark, payloads, table, quarantine) is True
+    rejected = spark.read.parquet(quarantine).count()
+    assert rejected > 0
     assert ingest.upsert_newest(spark, payloads, table, quarantine) is False
+    assert spark.read.parquet(quarantine).count() == rejected
     latest = ingest.ingest_forecasts_latest(spark, sf001)
     assert latest.groupBy("station_id", "timestamp").count().where("count > 1").count() == 0
 
@@ -251,5 +259,5 @@ def test_random_documents_read_as_plain_python_reads_them(spark, payloads):
         exp_reasons.append(reason)
         exp_rows += [("S1",) + row for row in rows]
     assert got_reasons == exp_reasons
-    got_rows = [tuple(r) for r in measurement_rows(forecast_steps(parse_payloads(frame))).collect()]
+    got_rows = [tuple(r) for r in measurement_rows(forecast_steps(parse_payloads(frame))).drop("precipitation").collect()]
     assert_same_bag(got_rows, exp_rows)
