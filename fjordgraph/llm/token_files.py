@@ -29,6 +29,11 @@ def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1]
 
 
+def _word(width: int) -> np.dtype:
+    """The smallest number type that holds ``width`` bits; packing passes through its bits."""
+    return np.dtype("<u2" if width <= 16 else "<u4")
+
+
 def encode_segment(ids: np.ndarray) -> bytes:
     """Pack unsigned 32-bit ``ids``; the last block is filled up with its own last id."""
     blocks = -(-len(ids) // BLOCK)
@@ -45,7 +50,9 @@ def encode_segment(ids: np.ndarray) -> bytes:
     packed = np.empty(starts[-1], np.uint8)
     for w in np.unique(width[width > 0]).tolist():
         of = np.flatnonzero(width == w)
-        bits = np.unpackbits(rest[of].astype("<u4").view(np.uint8).reshape(len(of), BLOCK, 4), axis=2, bitorder="little", count=w)
+        kind = _word(w)
+        raw = rest[of].astype(kind).view(np.uint8).reshape(len(of), BLOCK, kind.itemsize)
+        bits = np.unpackbits(raw, axis=2, bitorder="little", count=w)
         packed[starts[of][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.reshape(len(of), -1), axis=1, bitorder="little")
     header = np.array([len(ids), blocks, len(where[0])], "<u8")
     exceptions = np.bincount(where[0], minlength=blocks).astype("<u2")
@@ -74,9 +81,10 @@ def decode_segment(data: bytes, first: int = 0, last: int | None = None) -> np.n
         if w:
             of = np.flatnonzero(width[first:last] == w)
             raw = packed[starts[first + of][:, None] + np.arange(w * BLOCK // 8)]
-            bits = np.zeros((len(of), BLOCK, 32), np.uint8)
+            kind = _word(w)
+            bits = np.zeros((len(of), BLOCK, 8 * kind.itemsize), np.uint8)
             bits[:, :, :w] = np.unpackbits(raw, axis=1, bitorder="little").reshape(len(of), BLOCK, w)
-            rows[of] = np.packbits(bits, axis=2, bitorder="little").view("<u4")[:, :, 0]
+            rows[of] = np.packbits(bits, axis=2, bitorder="little").view(kind)[:, :, 0]
     before = np.concatenate([[0], np.cumsum(exceptions, dtype=np.int64)])
     mine = slice(before[first], before[last])
     of = np.repeat(np.arange(last - first), exceptions[first:last])
@@ -156,5 +164,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    placed = files.join(bases, "task").select("doc_ids", "lengths", "blocks", (F.col("base") + F.col("tokens_before")).alias("start"))
+    # One short row for each task that wrote, so every reader can have them all.
+    placed = files.join(F.broadcast(bases), "task").select("doc_ids", "lengths", "blocks", (F.col("base") + F.col("tokens_before")).alias("start"))
     return placed.mapInArrow(read, f"doc_id {kind}, start long, n_tokens long, ids binary")
