@@ -51,8 +51,7 @@ def encode_segment(ids: np.ndarray) -> bytes:
     for w in np.unique(width[width > 0]).tolist():
         of = np.flatnonzero(width == w)
         kind = _word(w)
-        raw = rest[of].astype(kind).view(np.uint8).reshape(len(of), BLOCK, kind.itemsize)
-        bits = np.unpackbits(raw, axis=2, bitorder="little", count=w)
+        bits = np.unpackbits(rest[of].astype(kind).ravel().view(np.uint8), bitorder="little").reshape(len(of), BLOCK, -1)[:, :, :w]
         packed[starts[of][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.reshape(len(of), -1), axis=1, bitorder="little")
     header = np.array([len(ids), blocks, len(where[0])], "<u8")
     exceptions = np.bincount(where[0], minlength=blocks).astype("<u2")
@@ -84,7 +83,7 @@ def decode_segment(data: bytes, first: int = 0, last: int | None = None) -> np.n
             kind = _word(w)
             bits = np.zeros((len(of), BLOCK, 8 * kind.itemsize), np.uint8)
             bits[:, :, :w] = np.unpackbits(raw, axis=1, bitorder="little").reshape(len(of), BLOCK, w)
-            rows[of] = np.packbits(bits, axis=2, bitorder="little").view(kind)[:, :, 0]
+            rows[of] = np.packbits(bits.ravel(), bitorder="little").view(kind).reshape(len(of), BLOCK)
     before = np.concatenate([[0], np.cumsum(exceptions, dtype=np.int64)])
     mine = slice(before[first], before[last])
     of = np.repeat(np.arange(last - first), exceptions[first:last])
