@@ -98,7 +98,7 @@ def pack_documents(
     )
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
+def checksummed_pieces(pieces: DataFrame) -> DataFrame:
     """The pieces with the CRC-32 of their ids in place of the ids."""
     return pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"

@@ -10,7 +10,7 @@ from .divergence import check_quality
 from .labels import id_fold
 from .minhash import fingerprint_documents
 from .mixing import mix_documents
-from .packing import pack_documents, piece_checksums
+from .packing import pack_documents, checksummed_pieces
 from .quality import fit_quality
 from .sharding import shard_documents
 from .simhash import near_duplicates
@@ -63,7 +63,7 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return piece_checksums(pack_documents(table(spark, base_dir, "documents")))
+    return checksummed_pieces(pack_documents(table(spark, base_dir, "documents")))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
