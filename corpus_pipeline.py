@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordgraph.llm.mixing import mixed_corpus
-from fjordgraph.llm.packing import pack_documents, piece_checksums
+from fjordgraph.llm.packing import pack_documents, checksummed_pieces
 from fjordgraph.llm.quality import fit_quality
 from fjordgraph.llm.queries import GOOD_SCORE, TOXIC_SCORE, table
 from fjordgraph.llm.simhash import without_near_duplicates
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
-    return piece_checksums(pack_documents(docs))
+    return checksummed_pieces(pack_documents(docs))
 
 
 STAGES = [
