@@ -1,13 +1,15 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
-One model is counted on documents labelled toxic, the other on ordinary ones. Both read text as
-four-symbol sequences over an alphabet of 32 symbols, so a model is a table of fixed size whatever the
-corpus, and a misspelt insult still looks like one. A sequence that a class has rarely seen falls back
-on continuation counts that both classes share, so rare expressions say little about either class.
-
-A text is judged by the difference of its two log-likelihoods per symbol: over the whole text and over
-its most toxic stretches, so that a single insult in a long text is not averaged away. A logistic curve,
-fitted on labelled documents that were not counted, turns these differences into a probability.
+One model is counted on documents labelled toxic, the other on ordinary ones. Both read text twice: as
+four-symbol sequences over an alphabet of 32 symbols, in which a misspelt insult still looks like one, and
+as words, each counted once per document. Words are hashed to a fixed number of slots, so a model is a
+table of fixed size whatever the corpus. What a class has rarely seen falls back on counts that both
+classes share, so rare expressions say little about either class.
+
+A text is judged by the difference of its two log-likelihoods: per symbol over the whole text and over its
+most toxic stretches, and for its most toxic words, so that a single insult in a long text is not averaged
+away. A logistic curve, fitted on labelled documents that were not counted, turns these differences into a
+probability.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,8 @@ from .labels import Logistic, clean_labels, id_fold, sampled_texts
 SYMBOLS = 32
 ORDER = 4
 STRETCHES = (8, 16)
+WORD_SLOTS = 1 << 20
+TOP_WORDS = (1, 3)
 CALIBRATION_FOLDS = 5
 CALIBRATION_ROWS = 20_000
 
@@ -44,6 +49,8 @@ def _alphabet() -> np.ndarray:
 
 
 ALPHABET = _alphabet()
+# Bytes of words: letters in lower case, digits, and all beyond ASCII. The others part words.
+WORD_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
 def sequences(text: str) -> np.ndarray:
@@ -56,6 +63,12 @@ def sequences(text: str) -> np.ndarray:
     return keys
 
 
+def words(text: str) -> np.ndarray:
+    """The slots, from 0 to ``WORD_SLOTS``, of the distinct words of a text."""
+    found = set(text.encode("utf-8", "replace").translate(WORD_BYTES).split())
+    return np.unique(np.array([xxhash.xxh3_64_intdigest(w) % WORD_SLOTS for w in found], np.int64))
+
+
 def _discount(counts: np.ndarray) -> float:
     once, twice = (counts == 1).sum(), (counts == 2).sum()
     return once / (once + 2 * twice) if once and twice else 0.5
@@ -92,23 +105,35 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
     return (toxic - ordinary).ravel().astype(np.float32)
 
 
-def features(text: str, ratios: np.ndarray) -> list[float]:
-    """Log-likelihood difference per symbol, over the text and its most toxic stretches, and the log length."""
+def word_log_ratios(counts: np.ndarray) -> np.ndarray:
+    """The same for every word slot; ``counts`` are numbers of documents that hold the word."""
+    shared = counts.sum(0, keepdims=True) + 0.5
+    ordinary, toxic = (np.log(_smoothed(c[None, :], shared / shared.sum())) for c in counts)
+    return (toxic - ordinary).ravel().astype(np.float32)
+
+
+def features(text: str, ratios: np.ndarray, word_ratios: np.ndarray) -> list[float]:
+    """Log-likelihood difference per symbol, over the text and its most toxic stretches, that of its most
+    toxic words, and the log length."""
     values = ratios[sequences(text)]
     sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     peaks = []
     for stretch in STRETCHES:
         size = min(stretch, len(values))
         peaks.append(float((sums[size:] - sums[:-size]).max()) / size)
-    return [float(sums[-1]) / len(values), *peaks, float(np.log(len(values)))]
+    ranked = np.sort(word_ratios[words(text)])[::-1]
+    tops = [float(ranked[:n].sum()) / n for n in TOP_WORDS]
+    return [float(sums[-1]) / len(values), *peaks, *tops, float(np.log(len(values)))]
 
 
-def _count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
+def _count_expressions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of sequences, and behind them those of words."""
+    counts = np.zeros((2, SYMBOLS**ORDER + WORD_SLOTS), np.int64)
     for batch in batches:
         for text, y in zip(batch["text"], batch["y"]):
             keys, seen = np.unique(sequences(text), return_counts=True)
             counts[int(y), keys] += seen
+            counts[int(y), SYMBOLS**ORDER + words(text)] += 1
     used = np.flatnonzero(counts.any(0))
     yield pd.DataFrame({"key": used, "ordinary": counts[0, used], "toxic": counts[1, used]})
 
@@ -116,14 +141,14 @@ def _count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class ToxicityModel:
     """Scores whole texts between 0 and 1; higher is likelier toxic. Null texts count as empty."""
 
-    def __init__(self, ratios: np.ndarray, curve: Logistic):
-        self.ratios, self.curve = ratios, curve
+    def __init__(self, ratios: np.ndarray, word_ratios: np.ndarray, curve: Logistic):
+        self.ratios, self.word_ratios, self.curve = ratios, word_ratios, curve
 
     def score(self, text: Column) -> Column:
-        ratios, curve = self.ratios, self.curve
+        ratios, word_ratios, curve = self.ratios, self.word_ratios, self.curve
 
         def scores(texts: pd.Series) -> pd.Series:
-            rows = [features(t or "", ratios) for t in texts]
+            rows = [features(t or "", ratios, word_ratios) for t in texts]
             return pd.Series(curve(np.array(rows).reshape(len(rows), -1)) if rows else [], dtype="float64")
 
         return F.pandas_udf(scores, T.DoubleType())(text)
@@ -132,7 +157,7 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
     """Count both language models on every labelled document, except a fifth that fits the probability curve.
 
-    Tasks send at most one row per sequence, so the driver receives a table of fixed size. The curve is
+    Tasks send at most one row per sequence and word slot, so the driver receives a table of fixed size. The curve is
     fitted on at most ``CALIBRATION_ROWS`` documents. Without labels every text scores the same.
     """
     known = clean_labels(labels, label)
@@ -140,20 +165,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     counted = texts.join(known.where(~held), "doc_id").select("text", "y")
     sums = (
-        counted.mapInPandas(_count_sequences, "key long, ordinary long, toxic long")
+        counted.mapInPandas(_count_expressions, "key long, ordinary long, toxic long")
         .groupBy("key")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         .toPandas()
     )
-    counts = np.zeros((2, SYMBOLS**ORDER))
+    counts = np.zeros((2, SYMBOLS**ORDER + WORD_SLOTS))
     counts[:, sums["key"].to_numpy(np.int64)] = sums[["ordinary", "toxic"]].to_numpy(np.float64).T
-    ratios = log_ratios(counts)
+    ratios, word_ratios = log_ratios(counts[:, : SYMBOLS**ORDER]), word_log_ratios(counts[:, SYMBOLS**ORDER :])
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"x": [features(t, ratios) for t in batch["text"]], "y": batch["y"]})
+            yield pd.DataFrame({"x": [features(t, ratios, word_ratios) for t in batch["text"]], "y": batch["y"]})
 
     sample = sampled_texts(docs, known.where(held), CALIBRATION_ROWS).mapInPandas(measure, "x array<double>, y int").toPandas()
     if sample.empty:
-        return ToxicityModel(ratios, Logistic(np.zeros((1, 2 + len(STRETCHES))), np.array([0.0])))
-    return ToxicityModel(ratios, Logistic(np.array(sample["x"].tolist()), sample["y"].to_numpy(float)))
+        return ToxicityModel(ratios, word_ratios, Logistic(np.array([features("", ratios, word_ratios)]), np.array([0.0])))
+    return ToxicityModel(ratios, word_ratios, Logistic(np.array(sample["x"].tolist()), sample["y"].to_numpy(float)))
