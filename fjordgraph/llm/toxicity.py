@@ -163,7 +163,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     known = clean_labels(labels, label)
     held = id_fold(F.col("doc_id"), CALIBRATION_FOLDS, "curve") == 0
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.join(known.where(~held), "doc_id").select("text", "y")
+    # Labels grow with the corpus, so they are never sent whole to every task.
+    counted = texts.join(known.where(~held).hint("merge"), "doc_id").select("text", "y")
     sums = (
         counted.mapInPandas(_count_expressions, "key long, ordinary long, toxic long")
         .groupBy("key")
