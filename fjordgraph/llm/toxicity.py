@@ -166,13 +166,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     # Labels grow with the corpus, so they are never sent whole to every task.
     counted = texts.join(known.where(~held).hint("merge"), "doc_id").select("text", "y")
     sums = (
-        counted.mapInPandas(_count_expressions, "key long, ordinary long, toxic long")
+        counted.mapInPandas(_count_expressions, "key int, ordinary long, toxic long")
         .groupBy("key")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .toPandas()
+        .agg(F.sum("ordinary").cast("float").alias("ordinary"), F.sum("toxic").cast("float").alias("toxic"))
+        .toArrow()
     )
-    counts = np.zeros((2, SYMBOLS**ORDER + WORD_SLOTS))
-    counts[:, sums["key"].to_numpy(np.int64)] = sums[["ordinary", "toxic"]].to_numpy(np.float64).T
+    counts = np.zeros((2, SYMBOLS**ORDER + WORD_SLOTS), np.float32)
+    for part in sums.to_batches():
+        counts[0, part["key"]], counts[1, part["key"]] = part["ordinary"], part["toxic"]
+    del sums
     ratios, word_ratios = log_ratios(counts[:, : SYMBOLS**ORDER]), word_log_ratios(counts[:, SYMBOLS**ORDER :])
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
