@@ -1,8 +1,10 @@
 import json
 
+import numpy as np
+
 from fjordgraph.llm.quality import fit_quality
 from fjordgraph.llm.tool_calls import link_tool_calls, schema_errors
-from fjordgraph.llm.toxicity import fit_toxicity
+from fjordgraph.llm.toxicity import WORD_SLOTS, fit_toxicity, word_log_ratios, words
 
 from .conftest import SCHEMA, odd_rows, prose
 
@@ -26,6 +28,17 @@ def test_toxic_words_raise_the_score_of_unseen_texts(spark, odd_docs, no_docs):
     assert fit_toxicity(no_docs, labels).score(no_docs["text"]) is not None
 
 
+def test_words_count_once_and_rare_ones_say_little():
+    assert words("Trash, trash! TRASH").tolist() == words("trash").tolist()
+    assert len(words("")) == len(words(" .,\n")) == 0
+    common, insult, rare = (words(w)[0] for w in ("river", "blurgh", "seldom"))  # "blurgh" is an invented insult
+    counts = np.zeros((2, WORD_SLOTS), np.float32)
+    counts[:, common], counts[:, insult], counts[:, rare] = (900, 100), (0, 80), (0, 1)
+    ratios = word_log_ratios(counts)
+    assert ratios[insult] > ratios[rare] > ratios[common]
+    assert np.isfinite(word_log_ratios(np.zeros_like(counts))).all()
+
+
 def test_poor_texts_score_low(spark, odd_docs):
     def text(i):
         return " | ".join(prose(i, 60).split()) if i % 4 == 0 else " ".join([prose(i, 5).split()[0]] * 70) if i % 4 == 1 else prose(i, 80)
