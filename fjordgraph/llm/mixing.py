@@ -101,22 +101,27 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
 
     Columns: ``row`` (the row's place in ``docs``, from ``monotonically_increasing_id``), ``doc_id``,
     ``size`` (words), ``source_size``, ``target`` (both of its source) and ``repeats``. A null text has no
-    words, a null source is a source. Reruns on the same table agree. Other columns are ignored.
+    words, a null source is a source. Other columns are ignored. The draw depends on ids and texts alone,
+    so reruns agree however the table is split; places only tell exact copies with the same id apart.
     """
-    sizes = stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes"
-    )
+    return _mix(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), weights, most)
+
+
+def _mix(numbered: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """``mix_documents`` of documents that have their ``row`` already."""
+    key = F.xxhash64("doc_id", "text").alias("key")
+    sizes = stored(numbered.select("row", "doc_id", "source", word_count(F.col("text")).alias("size"), key), "mix_sizes")
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "named")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("named"))).select(
         *sizes.columns, "source_size", "target", F.floor(rate + 1e-9).alias("sure"), rate.alias("rate"),
-        F.pmod(F.xxhash64("row"), F.ceil(F.col("documents") / PART_ROWS)).alias("part"),
+        F.pmod("key", F.ceil(F.col("documents") / PART_ROWS)).alias("part"),
     )
     shared = rated.select("*", F.greatest(F.lit(0.0), F.col("rate") - F.col("sure")).alias("share")).drop("rate")
 
     def draw(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("row", ignore_index=True)
-        seed = np.random.default_rng([int(group["row"].iloc[0]), len(group)])
+        group = group.sort_values(["key", "row"], ignore_index=True)
+        seed = np.random.default_rng([int(group["key"].iloc[0]) % 2**64, len(group)])
         group["share"] = flight(group["share"].to_numpy(), group["size"].to_numpy(), seed)
         return group
 
@@ -137,9 +142,10 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
 def mixed_corpus(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, with the columns of ``docs``.
 
-    ``docs`` must give the same rows in the same order when it is read again, as a stored table does.
+    The documents are stored with their numbers first, so the draw and the texts share one numbering.
     """
-    taken = mix_documents(docs, weights, most).where("repeats > 0").select(F.col("row").alias("_row"), F.col("repeats").alias("_repeats"))
-    numbered = docs.select("*", F.monotonically_increasing_id().alias("_row"))
+    numbered = stored(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered_documents")
+    mix = _mix(numbered.select(F.col("_row").alias("row"), "doc_id", "source", "text"), weights, most)
+    taken = mix.where("repeats > 0").select(F.col("row").alias("_row"), F.col("repeats").alias("_repeats"))
     repeated = numbered.join(taken, "_row").select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.expr("sequence(1L, _repeats)")).alias("_copy"))
     return repeated.drop("_copy")

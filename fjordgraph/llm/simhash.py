@@ -117,9 +117,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, dis
     are grouped before the search, so copies cost no pairs. An empty table gives an empty result; other
     columns are ignored.
     """
-    hashed = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", fingerprints(F.col("text"), words_per_shingle).alias("fingerprint")
-    )
+    return _grouped(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), words_per_shingle, distance)
+
+
+def _grouped(numbered: DataFrame, words_per_shingle: int, distance: int) -> DataFrame:
+    """``near_duplicates`` of documents that have their ``row`` already."""
+    hashed = numbered.select("row", "doc_id", fingerprints(F.col("text"), words_per_shingle).alias("fingerprint"))
     prints = stored(hashed, "simhash")
     groups = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash_groups")
     found = connected_components(linked_fingerprints(groups.select("fingerprint"), distance))
@@ -135,10 +138,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, dis
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """The rows of ``docs`` that come first in their group of near-duplicates, by id, then by place.
 
-    ``docs`` must give the same rows in the same order when it is read again, as a stored table does.
+    The documents are stored with their numbers first: numbered anew on a second reading, rows could get
+    other numbers, since files are split by the number of cores present.
     """
-    found = near_duplicates(docs, words_per_shingle, distance)
+    numbered = stored(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered_documents")
+    found = _grouped(numbered.select(F.col("_row").alias("row"), "doc_id", "text"), words_per_shingle, distance)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = found.groupBy("component").agg(F.min_by("row", order).alias("_row")).select("_row")
-    numbered = docs.select("*", F.monotonically_increasing_id().alias("_row"))
     return numbered.join(first, "_row", "left_semi").drop("_row")

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,16 @@ def odd_rows() -> list[tuple]:
     return [*rows, rows[0], (11, prose(5, 70), None, None, None), (None, prose(6, 70), None, "src1", 1), (None, None, None, None, None)]
 
 
+def reordered(docs):
+    """``docs`` in another order each time it is read."""
+
+    def shuffle(batches):
+        for batch in batches:
+            yield batch.sample(frac=1, random_state=np.random.default_rng())
+
+    return docs.coalesce(1).mapInPandas(shuffle, docs.schema)
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """The odd rows, with extra columns named like the operators' own."""

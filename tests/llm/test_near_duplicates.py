@@ -9,7 +9,7 @@ from fjordgraph.llm.components import connected_components
 from fjordgraph.llm.minhash import edited_text, fingerprint_documents, shingle_hashes
 from fjordgraph.llm.simhash import linked_fingerprints, near_duplicates, simhash, without_near_duplicates
 
-from .conftest import odd_rows, prose
+from .conftest import SCHEMA, odd_rows, prose, reordered
 
 
 def groups(edges):
@@ -72,6 +72,11 @@ def test_documents_get_the_smallest_reachable_id(odd_docs):
     assert len(kept) == len(set(root.values()))
 
 
+def test_one_of_each_group_stays_when_a_second_reading_has_another_order(spark):
+    docs = spark.createDataFrame([(i, prose(i % 60, 90), "en", "s", 1) for i in range(120)], SCHEMA)
+    assert sorted(r["doc_id"] for r in without_near_duplicates(reordered(docs)).collect()) == list(range(60))
+
+
 def test_likeness_estimates_the_share_of_common_shingles(spark):
     texts = {i: prose(i, 400) for i in range(12)} | {20: prose(11, 400), 21: ""}
     docs = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string").repartition(3)

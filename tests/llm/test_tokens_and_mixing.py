@@ -14,7 +14,7 @@ from fjordgraph.llm.token_files import decode_segment, encode_segment, read_toke
 from fjordgraph.llm.tokens import Encoder, default_tokenizer
 from fjordgraph.sources.store import run_dir
 
-from .conftest import SCHEMA, odd_rows, prose
+from .conftest import SCHEMA, odd_rows, prose, reordered
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,14 @@ def test_the_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert mixed_corpus(docs).count() == sum(r[-1] for r in first)
 
 
+def test_the_mix_takes_the_same_documents_in_any_order(spark):
+    rows = [(i, prose(i, 20 + i * 37 % 300), "en", f"s{i % 3}", 1) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    expected = Counter({r["doc_id"]: r["repeats"] for r in mix_documents(docs).collect()})
+    assert Counter({r["doc_id"]: r["repeats"] for r in mix_documents(docs.repartition(5)).collect()}) == expected
+    assert Counter(r["doc_id"] for r in mixed_corpus(reordered(docs)).collect()) == expected
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs, spark):
     assert mix_documents(odd_docs).count() == len(odd_rows())
     assert mix_documents(no_docs).count() == pack_documents(no_docs).count() == 0
