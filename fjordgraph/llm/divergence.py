@@ -23,7 +23,7 @@ FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 FEWEST_WORDS_FOR_COMMON = 150
 FARTHEST_CHARACTERS = 0.2
-FARTHEST_WORDS = 0.45
+FARTHEST_WORDS = 0.75  # of the distance of a text without common words
 PLACE_BITS = 26
 
 # The eight commonest words of each language.
@@ -132,22 +132,26 @@ def check_quality(docs: DataFrame) -> DataFrame:
 
     The base rules fail texts of fewer than 50 words, and texts of which more than half the words lie in
     repeated windows. Other texts are kept if their characters, and from 150 words on their common words,
-    lie close enough to their language's reference.
+    lie close enough to their language's reference. Close enough for words is measured by how far a text
+    without any common word lies from the same reference, as that depends on the language.
     """
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     stats = _histograms(stored(text_statistics(docs), "text_statistics")).withColumn("base_failed", failed)
     bins = [c for c in stats.columns if c[0] in "cw" and c[1:].isdigit()]
     shares = [F.sum(F.col(b) / F.col("n_words")).alias(f"r_{b}") for b in bins]
     references = stats.where(~F.col("base_failed")).groupBy("language").agg(*shares)
+    words = [b for b in bins if b[0] == "w"]
+    without_common = js_distance([F.lit(float(b == words[-1])) for b in words], [F.col(f"r_{b}") for b in words])
+    references = references.select("*", (FARTHEST_WORDS * without_common).alias("farthest_words"))
     judged = stats.join(references, "language", "left")
 
     def distance(kind: str) -> Column:
         mine = [b for b in bins if b[0] == kind]
         return js_distance([F.col(b) for b in mine], [F.coalesce(f"r_{b}", F.lit(0.0)) for b in mine])
 
-    measured = judged.select(*stats.columns, distance("c").alias("character_distance"), distance("w").alias("word_distance"))
+    measured = judged.select(*stats.columns, distance("c").alias("character_distance"), distance("w").alias("word_distance"), "farthest_words")
     close = (F.col("character_distance") <= FARTHEST_CHARACTERS) & (
-        (F.col("n_words") < FEWEST_WORDS_FOR_COMMON) | (F.col("word_distance") <= FARTHEST_WORDS)
+        (F.col("n_words") < FEWEST_WORDS_FOR_COMMON) | (F.col("word_distance") <= F.col("farthest_words"))
     )
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

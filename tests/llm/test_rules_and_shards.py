@@ -37,6 +37,14 @@ def test_prose_is_kept_and_what_only_looks_like_it_is_not(spark):
     assert kept[103] == (False, True)
 
 
+def test_lists_of_words_in_ordinary_dress_are_not_kept(spark):
+    # made-up keyword lists: capitals and full stops as in prose, but none of the commonest words
+    common = {"the", "of", "and"}
+    lists = [" ".join(w for w in prose(i, 300).split() if w.lower().strip(".") not in common) for i in range(100, 105)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate([*(prose(i, 200) for i in range(60)), *lists])], SCHEMA)
+    assert {r["doc_id"] for r in check_quality(docs).collect() if r["kept"]} == set(range(60))
+
+
 def test_shards_hold_every_row_once_and_in_order(odd_docs):
     rows = shard_documents(odd_docs).collect()
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == Counter(
