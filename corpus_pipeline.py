@@ -21,7 +21,7 @@ from fjordgraph.llm.toxicity import fit_toxicity
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return docs.where(model.score(F.col("text")) < TOXIC_SCORE)
+    return model.scored(docs, docs.columns, "_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).drop("_toxicity")
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

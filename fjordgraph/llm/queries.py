@@ -33,7 +33,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three of four labelled documents; the fourth is held out."""
     docs, held_out = table(spark, base_dir, "documents"), _held_out(4, 2)
     model = fit_toxicity(docs, table(spark, base_dir, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    scored = model.scored(docs.select("doc_id", "text", held_out.alias("held_out")), ["doc_id", "held_out"])
     return scored.select("*", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 

@@ -2,14 +2,17 @@
 
 One model is counted on documents labelled toxic, the other on ordinary ones. Both read text twice: as
 four-symbol sequences over an alphabet of 32 symbols, in which a misspelt insult still looks like one, and
-as words, each counted once per document. Words are hashed to a fixed number of slots, so a model is a
-table of fixed size whatever the corpus. What a class has rarely seen falls back on counts that both
-classes share, so rare expressions say little about either class.
+as words, each counted once per document. There are ever more words in a growing corpus, so their counts
+stay in a Spark table. What a class has rarely seen falls back on counts that both classes share, so rare
+expressions say little about either class.
 
 A text is judged by the difference of its two log-likelihoods: per symbol over the whole text and over its
 most toxic stretches, and for its most toxic words, so that a single insult in a long text is not averaged
 away. A logistic curve, fitted on labelled documents that were not counted, turns these differences into a
 probability.
+
+Only a text's most toxic words matter. Every task holds the most toxic and the most common words, and a
+text is joined to the table only if one of its other words could still be among its most toxic ones.
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .labels import Logistic, clean_labels, id_fold, sampled_texts
+from .tables import stored
 
 SYMBOLS = 32
 ORDER = 4
 STRETCHES = (8, 16)
-WORD_SLOTS = 1 << 20
+WORDS_AT_HAND = 1 << 18
 TOP_WORDS = (1, 3)
 CALIBRATION_FOLDS = 5
 CALIBRATION_ROWS = 20_000
@@ -64,9 +68,9 @@ def sequences(text: str) -> np.ndarray:
 
 
 def words(text: str) -> np.ndarray:
-    """The slots, from 0 to ``WORD_SLOTS``, of the distinct words of a text."""
+    """64-bit hashes of the distinct words of a text."""
     found = set(text.encode("utf-8", "replace").translate(WORD_BYTES).split())
-    return np.unique(np.array([xxhash.xxh3_64_intdigest(w) % WORD_SLOTS for w in found], np.int64))
+    return np.unique(np.array([xxhash.xxh3_64_intdigest(w) for w in found], np.uint64).view(np.int64))
 
 
 def _discount(counts: np.ndarray) -> float:
@@ -105,83 +109,155 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
     return (toxic - ordinary).ravel().astype(np.float32)
 
 
-def word_log_ratios(counts: np.ndarray) -> np.ndarray:
-    """The same for every word slot; ``counts`` are numbers of documents that hold the word."""
-    shared = counts.sum(0, keepdims=True) + 0.5
-    ordinary, toxic = (np.log(_smoothed(c[None, :], shared / shared.sum())) for c in counts)
-    return (toxic - ordinary).ravel().astype(np.float32)
-
-
-def features(text: str, ratios: np.ndarray, word_ratios: np.ndarray) -> list[float]:
-    """Log-likelihood difference per symbol, over the text and its most toxic stretches, that of its most
-    toxic words, and the log length."""
+def features(text: str, ratios: np.ndarray) -> list[float]:
+    """Log-likelihood difference per symbol, over the text and its most toxic stretches, and the log length."""
     values = ratios[sequences(text)]
     sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     peaks = []
     for stretch in STRETCHES:
         size = min(stretch, len(values))
         peaks.append(float((sums[size:] - sums[:-size]).max()) / size)
-    ranked = np.sort(word_ratios[words(text)])[::-1]
-    tops = [float(ranked[:n].sum()) / n for n in TOP_WORDS]
-    return [float(sums[-1]) / len(values), *peaks, *tops, float(np.log(len(values)))]
+    return [float(sums[-1]) / len(values), *peaks, float(np.log(len(values)))]
+
+
+def _with_words(rows: pd.Series, tops: pd.Series) -> np.ndarray:
+    """Features of texts, with the mean log-ratios of their most toxic words."""
+    return np.array([[*row, *(float(np.sum(top[:n])) / n for n in TOP_WORDS)] for row, top in zip(rows, tops)])
 
 
 def _count_expressions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of sequences, and behind them those of words."""
-    counts = np.zeros((2, SYMBOLS**ORDER + WORD_SLOTS), np.int64)
+    """Counts of words for each batch, and those of sequences at the end."""
+    counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
     for batch in batches:
+        held: tuple[list, list] = ([], [])
         for text, y in zip(batch["text"], batch["y"]):
             keys, seen = np.unique(sequences(text), return_counts=True)
             counts[int(y), keys] += seen
-            counts[int(y), SYMBOLS**ORDER + words(text)] += 1
+            held[int(y)].append(words(text))
+        for y, found in enumerate(held):
+            if found:
+                keys, seen = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"is_word": True, "key": keys, "ordinary": seen * (1 - y), "toxic": seen * y})
     used = np.flatnonzero(counts.any(0))
-    yield pd.DataFrame({"key": used, "ordinary": counts[0, used], "toxic": counts[1, used]})
-
+    yield pd.DataFrame({"is_word": False, "key": used, "ordinary": counts[0, used], "toxic": counts[1, used]})
 
-class ToxicityModel:
-    """Scores whole texts between 0 and 1; higher is likelier toxic. Null texts count as empty."""
 
-    def __init__(self, ratios: np.ndarray, word_ratios: np.ndarray, curve: Logistic):
-        self.ratios, self.word_ratios, self.curve = ratios, word_ratios, curve
+class WordRatios:
+    """Log-probability of each word under the toxic model minus that under the ordinary one.
 
-    def score(self, text: Column) -> Column:
-        ratios, word_ratios, curve = self.ratios, self.word_ratios, self.curve
+    ``counts`` (``key, ordinary, toxic``) are numbers of documents that hold the word. About ``at_hand``
+    words are in ``keys`` and ``values``, the others in the table ``others``, where none is above
+    ``highest``. A word that was never counted has the ratio ``unseen``.
+    """
 
-        def scores(texts: pd.Series) -> pd.Series:
-            rows = [features(t or "", ratios, word_ratios) for t in texts]
-            return pd.Series(curve(np.array(rows).reshape(len(rows), -1)) if rows else [], dtype="float64")
+    def __init__(self, counts: DataFrame, at_hand: int = WORDS_AT_HAND):
+        kinds = ("ordinary", "toxic")
+        sums = [F.count(F.lit(1)).alias("words")]
+        for kind in kinds:
+            sums += [F.coalesce(F.sum(kind), F.lit(0)).alias(kind), *(F.count_if(test).alias(f"{kind}_{name}") for name, test in (
+                ("kinds", F.col(kind) > 0), ("once", F.col(kind) == 1), ("twice", F.col(kind) == 2)))]
+        known = counts.agg(*sums).first()
+        shared = (F.col("ordinary") + F.col("toxic") + 0.5) / (known["ordinary"] + known["toxic"] + 0.5 * (known["words"] + 1))
+        logs, backoffs = [], []
+        for kind in kinds:
+            once, twice, total = known[f"{kind}_once"], known[f"{kind}_twice"], known[kind]
+            discount = once / (once + 2 * twice) if once and twice else 0.5
+            backoffs.append(discount * known[f"{kind}_kinds"] / total if total else 1.0)
+            logs.append(F.log(F.greatest(F.col(kind) - discount, F.lit(0.0)) / max(total, 1) + backoffs[-1] * shared))
+        self.unseen = float(np.log(backoffs[1] / backoffs[0]))
+        rated = counts.select("key", (F.col("ordinary") + F.col("toxic")).alias("documents"), (logs[1] - logs[0]).alias("ratio"))
+        near, self.highest = F.lit(True), -np.inf
+        if known["words"] > at_hand:
+            share = 1 - at_hand / 2 / known["words"]
+            self.highest, common = rated.agg(*(F.percentile_approx(c, share, 100_000) for c in ("ratio", "documents"))).first()
+            near = (F.col("ratio") > self.highest) | (F.col("documents") > common)
+        self.others = rated.where(~near).select("key", "ratio")
+        held = rated.where(near).select("key", "ratio").toArrow()
+        keys, values = held["key"].to_numpy(), held["ratio"].to_numpy()
+        order = np.argsort(keys)
+        self.keys, self.values = (keys[order], values[order]) if len(keys) else (np.zeros(1, np.int64), np.array([self.unseen]))
 
-        return F.pandas_udf(scores, T.DoubleType())(text)
 
+class ToxicityModel:
+    """Scores whole texts between 0 and 1; higher is likelier toxic. Null texts count as empty."""
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
+    def __init__(self, ratios: np.ndarray, word_ratios: WordRatios):
+        self.ratios, self.word_ratios = ratios, word_ratios
+        self.curve: Logistic | None = None
+
+    def measured(self, docs: DataFrame, columns: list[str]) -> DataFrame:
+        """For each row of ``docs``: ``doc`` (the named columns), ``features`` and ``tops``, the ratios of its most toxic words."""
+        ratios, keys, values = self.ratios, self.word_ratios.keys, self.word_ratios.values
+        unseen, highest, most = self.word_ratios.unseen, self.word_ratios.highest, max(TOP_WORDS)
+        complete = highest == -np.inf
+
+        def measure(texts: pd.Series) -> pd.DataFrame:
+            rows = []
+            for text in texts:
+                held = words(text or "")
+                at = np.minimum(np.searchsorted(keys, held), len(keys) - 1)
+                known = keys[at] == held
+                tops, missing = np.sort(values[at[known]])[::-1][:most], held[~known]
+                if complete:
+                    tops = np.sort(np.r_[tops, np.full(min(most, len(missing)), unseen)])[::-1][:most]
+                if complete or len(tops) == most and tops[-1] >= max(highest, unseen):
+                    missing = missing[:0]
+                rows.append((features(text or "", ratios), tops, missing))
+            return pd.DataFrame(rows, columns=["features", "tops", "missing"])
+
+        measures = F.pandas_udf(measure, "features array<double>, tops array<double>, missing array<long>")(F.col("text"))
+        doc = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc")
+        rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), doc, measures.alias("m")), "toxicity_features")
+        waiting = rows.where(F.size("m.missing") > 0)
+        found = (
+            waiting.select("row", F.explode("m.missing").alias("key"))
+            .join(self.word_ratios.others, "key")
+            .groupBy("row")
+            .agg(F.collect_list("ratio").alias("found"))
+        )
+        counted = F.coalesce("found", F.array().cast("array<double>"))
+        never = F.array_repeat(F.lit(unseen), F.least(F.lit(most), F.size("m.missing") - F.size(counted)))
+        tops = F.slice(F.sort_array(F.concat("m.tops", counted, never), asc=False), 1, most)
+        return rows.where(F.size("m.missing") == 0).select("doc", "m.features", "m.tops").union(
+            waiting.join(found, "row", "left").select("doc", "m.features", tops.alias("tops"))
+        )
+
+    def scored(self, docs: DataFrame, columns: list[str], name: str = "score") -> DataFrame:
+        """The named columns of each row of ``docs``, and its text's score as ``name``."""
+        curve = self.curve
+
+        def scores(rows: pd.Series, tops: pd.Series) -> pd.Series:
+            return pd.Series(curve(_with_words(rows, tops)) if len(rows) else [], dtype="float64")
+
+        return self.measured(docs, columns).select("doc.*", F.pandas_udf(scores, T.DoubleType())("features", "tops").alias(name))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", words_at_hand: int = WORDS_AT_HAND) -> ToxicityModel:
     """Count both language models on every labelled document, except a fifth that fits the probability curve.
 
-    Tasks send at most one row per sequence and word slot, so the driver receives a table of fixed size. The curve is
-    fitted on at most ``CALIBRATION_ROWS`` documents. Without labels every text scores the same.
+    The driver receives at most one row per sequence and about ``words_at_hand`` words; scores do not
+    depend on that number. The curve is fitted on at most ``CALIBRATION_ROWS`` documents. Without labels
+    every text scores the same.
     """
     known = clean_labels(labels, label)
     held = id_fold(F.col("doc_id"), CALIBRATION_FOLDS, "curve") == 0
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # Labels grow with the corpus, so they are never sent whole to every task.
     counted = texts.join(known.where(~held).hint("merge"), "doc_id").select("text", "y")
-    sums = (
-        counted.mapInPandas(_count_expressions, "key int, ordinary long, toxic long")
-        .groupBy("key")
-        .agg(F.sum("ordinary").cast("float").alias("ordinary"), F.sum("toxic").cast("float").alias("toxic"))
-        .toArrow()
+    sums = stored(
+        counted.mapInPandas(_count_expressions, "is_word boolean, key long, ordinary long, toxic long")
+        .groupBy("is_word", "key")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
+        "toxicity_counts",
     )
-    counts = np.zeros((2, SYMBOLS**ORDER + WORD_SLOTS), np.float32)
-    for part in sums.to_batches():
+    counts = np.zeros((2, SYMBOLS**ORDER), np.float32)
+    narrow = [F.col("key").cast("int").alias("key"), *(F.col(c).cast("float").alias(c) for c in ("ordinary", "toxic"))]
+    for part in sums.where(~F.col("is_word")).select(*narrow).toArrow().to_batches():
         counts[0, part["key"]], counts[1, part["key"]] = part["ordinary"], part["toxic"]
-    del sums
-    ratios, word_ratios = log_ratios(counts[:, : SYMBOLS**ORDER]), word_log_ratios(counts[:, SYMBOLS**ORDER :])
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"x": [features(t, ratios, word_ratios) for t in batch["text"]], "y": batch["y"]})
-
-    sample = sampled_texts(docs, known.where(held), CALIBRATION_ROWS).mapInPandas(measure, "x array<double>, y int").toPandas()
+    model = ToxicityModel(log_ratios(counts), WordRatios(sums.where("is_word"), words_at_hand))
+    sample = model.measured(sampled_texts(docs, known.where(held), CALIBRATION_ROWS), ["y"]).select("doc.y", "features", "tops").toPandas()
     if sample.empty:
-        return ToxicityModel(ratios, word_ratios, Logistic(np.array([features("", ratios, word_ratios)]), np.array([0.0])))
-    return ToxicityModel(ratios, word_ratios, Logistic(np.array(sample["x"].tolist()), sample["y"].to_numpy(float)))
+        model.curve = Logistic(np.zeros((1, len(features("", model.ratios)) + len(TOP_WORDS))), np.array([0.0]))
+    else:
+        model.curve = Logistic(_with_words(sample["features"], sample["tops"]), sample["y"].to_numpy(float))
+    return model

@@ -1,10 +1,11 @@
 import json
 
-import numpy as np
+import pytest
+import xxhash
 
 from fjordgraph.llm.quality import fit_quality
 from fjordgraph.llm.tool_calls import link_tool_calls, schema_errors
-from fjordgraph.llm.toxicity import WORD_SLOTS, fit_toxicity, word_log_ratios, words
+from fjordgraph.llm.toxicity import WordRatios, fit_toxicity, words
 
 from .conftest import SCHEMA, odd_rows, prose
 
@@ -13,6 +14,10 @@ def scored(model, docs):
     return {r["doc_id"]: r["s"] for r in docs.select("doc_id", model.score(docs["text"]).alias("s")).collect()}
 
 
+def toxicity(model, docs):
+    return {r["doc_id"]: r["score"] for r in model.scored(docs.select("doc_id", "text"), ["doc_id"]).collect()}
+
+
 def test_toxic_words_raise_the_score_of_unseen_texts(spark, odd_docs, no_docs):
     # made-up texts; the invented word "blurgh" stands for an insult
     def text(i):
@@ -21,22 +26,33 @@ def test_toxic_words_raise_the_score_of_unseen_texts(spark, odd_docs, no_docs):
 
     docs = spark.createDataFrame([(i, text(i), "en", "s", 1) for i in range(300)], SCHEMA)
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(None, 1), (3, None), (3, 1)], "doc_id long, toxic int")
-    scores = scored(fit_toxicity(docs, labels), docs)
+    scores = toxicity(fit_toxicity(docs, labels), docs)
     assert all((scores[i] >= 0.3) == (i % 3 == 0) for i in range(200, 300))
+    assert toxicity(fit_toxicity(docs, labels, words_at_hand=4), docs) == pytest.approx(scores)
     blank = fit_toxicity(odd_docs, labels.limit(0))
-    assert all(0 <= s <= 1 for s in scored(blank, odd_docs).values())
-    assert fit_toxicity(no_docs, labels).score(no_docs["text"]) is not None
+    found = blank.scored(odd_docs, ["doc_id"]).collect()
+    assert len(found) == len(odd_rows()) and all(0 <= r["score"] <= 1 for r in found)
+    assert fit_toxicity(no_docs, labels).scored(no_docs, ["doc_id"]).count() == 0
 
 
-def test_words_count_once_and_rare_ones_say_little():
+def test_words_count_once_and_rare_ones_say_little(spark):
     assert words("Trash, trash! TRASH").tolist() == words("trash").tolist()
     assert len(words("")) == len(words(" .,\n")) == 0
-    common, insult, rare = (words(w)[0] for w in ("river", "blurgh", "seldom"))  # "blurgh" is an invented insult
-    counts = np.zeros((2, WORD_SLOTS), np.float32)
-    counts[:, common], counts[:, insult], counts[:, rare] = (900, 100), (0, 80), (0, 1)
-    ratios = word_log_ratios(counts)
+    common, insult, rare = (int(words(w)[0]) for w in ("river", "blurgh", "seldom"))  # "blurgh" is an invented insult
+    counts = spark.createDataFrame([(common, 900, 100), (insult, 0, 80), (rare, 0, 1)], "key long, ordinary long, toxic long")
+    table = WordRatios(counts)
+    ratios = dict(zip(table.keys.tolist(), table.values.tolist()))
     assert ratios[insult] > ratios[rare] > ratios[common]
-    assert np.isfinite(word_log_ratios(np.zeros_like(counts))).all()
+
+
+def test_words_never_share_counts():
+    # invented words, of which two are equal in the last 20 bits of their hashes
+    places = {}
+    for word in (f"w{i}" for i in range(10_000)):
+        other = places.setdefault(xxhash.xxh3_64_intdigest(word) % 2**20, word)
+        if other != word:
+            break
+    assert other != word and words(other).tolist() != words(word).tolist()
 
 
 def test_poor_texts_score_low(spark, odd_docs):
