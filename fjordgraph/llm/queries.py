@@ -10,6 +10,7 @@ from .divergence import check_quality
 from .labels import id_fold
 from .minhash import fingerprint_documents
 from .mixing import mix_documents
+from .neighbours import nearest_neighbours
 from .packing import pack_documents, checksummed_pieces
 from .quality import fit_quality
 from .sharding import shard_documents
@@ -82,3 +83,8 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     mix = mix_documents(table(spark, base_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for one embedding in twenty."""
+    return nearest_neighbours(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
