@@ -206,3 +206,41 @@ def merge_newest(existing: DataFrame, incoming: DataFrame) -> tuple[DataFrame, D
     )
     merged = newest_rows(existing.select(*LATEST_COLUMNS).unionByName(inc))
     return merged, changes
+
+
+SENTINEL = -99.9
+HOUR = 3600
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from ``start`` to ``end`` (zone-less), rounded down, so negative before ``start``."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return F.floor(seconds / HOUR).cast("long")
+
+
+def measured_temperatures(measurements: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
+    """The distinct ``(station_id, timestamp, measured)`` with a real value."""
+    value = F.col("temperature")
+    real = value.isNotNull() & (value != sentinel) & (F.abs(value) < float("inf"))
+    return measurements.where(real).select("station_id", "timestamp", value.alias("measured")).distinct()
+
+
+def temperature_forecasts(steps: DataFrame) -> DataFrame:
+    """``(station_id, fetched_at, timestamp, temperature)`` of each step with a temperature; a document landed twice counts once."""
+    columns = ["station_id", "fetched_at", "step", "timestamp", "temperature"]
+    return steps.where(F.col("temperature").isNotNull()).select(*columns).distinct().drop("step")
+
+
+def forecast_errors(forecasts: DataFrame, measured: DataFrame) -> DataFrame:
+    """Per ``lead_hours``: how many forecasts met a measured value, and how far they were from it.
+
+    Both sides are joined on station and time, so a station with many rows is spread by its times.
+    """
+    error = F.col("temperature") - F.col("measured")
+    pairs = forecasts.join(measured, ["station_id", "timestamp"]).select(
+        hours_between(F.col("fetched_at"), F.col("timestamp")).alias("lead_hours"), error.alias("error")
+    )
+    return pairs.groupBy("lead_hours").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.count_if(F.col("error") > 0).alias("too_warm"),
+    )

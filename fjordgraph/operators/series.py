@@ -63,6 +63,9 @@ class SeriesTable:
     def suffix(self, resource: str) -> str:
         return self.infix + resource
 
+    def series_suffix(self, resource_column: str) -> Column:
+        return F.concat(F.lit(self.infix), F.col(resource_column))
+
     def series_id(self, resource: str) -> Column:
         return F.concat(F.col(self.key), F.lit(self.suffix(resource)))
 

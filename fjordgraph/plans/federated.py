@@ -8,13 +8,14 @@ shuffle of per-station partials), then joined to the bindings and combined.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.gaps import series_gaps
 from ..operators.match import Var, match
-from ..operators.series import Bounds, attach_series, series_partials, series_stats
+from ..operators.series import Bounds, attach_series, salted_join, series_partials, series_stats
 from ..operators.templates import Iri
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, Namespace
 from .context import WeatherContext, load_context
@@ -193,6 +194,22 @@ def sensor_coverage(
     )
 
 
+def sensor_outages(
+    spark: SparkSession, base_dir: str, longest: timedelta = timedelta(hours=1), ns: Namespace | None = None, graph_path: str | None = None
+) -> DataFrame:
+    """Stretches of more than ``longest`` without a point, per sensor of a valid station, with the station's name and municipality.
+
+    Gaps are found in the wide table first; only these meet the sensors that the graph knows.
+    """
+    ctx = load_context(spark, base_dir, ns, graph_path)
+    pats = station_patterns(ctx.ns, None) + [(Var("muni"), RDFS_LABEL, Var("muni_name"))] + sensor_series_patterns(ctx.ns, None)
+    series = ctx.series()
+    found = series_gaps(series, longest)
+    gaps = found.select(F.concat("key", series.series_suffix("resource")).alias("external_id"), "last_ts", "next_ts")
+    sensors = match(ctx.graph, pats).select("sensor", "name", "muni_name", "external_id")
+    return salted_join(sensors, gaps, "external_id", ["last_ts"]).select("sensor", "name", "muni_name", "last_ts", "next_ts")
+
+
 def federated_stats_by_station_type(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Per station-type IRI and measurand IRI: stations with points, points, mean, minimum and maximum."""
     ctx = load_context(spark, base_dir, ns, graph_path)
@@ -289,3 +306,16 @@ SELECT '{NS}' || v.station_id || '_sensor_' || ms.name AS sensor, v.name, ms.lab
 FROM valid v CROSS JOIN measurands ms
 LEFT JOIN per_series p ON p.station_id = v.station_id AND p.resource = ms.name
 """
+
+SENSOR_OUTAGES_SQL = f"""
+WITH {VALID_STATIONS_CTE},{_LONG_POINTS_WITH_TIME},
+times AS (SELECT DISTINCT station_id, resource, timestamp FROM points),
+pairs AS (
+  SELECT station_id, resource, timestamp AS last_ts,
+         LEAD(timestamp) OVER (PARTITION BY station_id, resource ORDER BY timestamp) AS next_ts
+  FROM times
+)
+SELECT '{NS}' || v.station_id || '_sensor_' || p.resource AS sensor, v.name, v.municipality AS muni_name, p.last_ts, p.next_ts
+FROM pairs p JOIN valid v ON v.station_id = p.station_id
+WHERE p.next_ts - p.last_ts > INTERVAL 1 HOUR
+"""

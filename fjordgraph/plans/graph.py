@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ntriples import triple_line
-from ..functions.terms import TRIPLE_COLUMNS
+from ..functions.terms import TRIPLE_COLUMNS, TRIPLE_DDL
 from ..operators.asset_graph import (
     Graph,
     asset_graph,
@@ -17,9 +17,11 @@ from ..operators.asset_graph import (
     station_args,
     station_template,
 )
+from ..operators.conformance import declared_classes, nonconforming_edges
 from ..operators.match import Var, match
 from ..operators.templates import Iri, rejected_rows
 from ..sources import tables
+from ..sources.snapshots import PartitionedSnapshots
 from ..sources.store import run_dir
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, Namespace
 from .context import load_context, store_graph, stored_graph
@@ -106,6 +108,34 @@ def extend_graph(
         new.unpersist()
 
 
+def graph_table(spark: SparkSession, path: str) -> PartitionedSnapshots:
+    """A stored graph that triples can be taken out of; a change writes only the predicates it touches."""
+    return PartitionedSnapshots(spark, path, TRIPLE_DDL, F.regexp_replace("p", "[^A-Za-z0-9]+", "-"))
+
+
+def refresh_graph(
+    spark: SparkSession, table_dir: str, changes_dir: str, stations: DataFrame, measurands: DataFrame, ns: Namespace | None = None
+) -> DataFrame:
+    """Bring the ``graph_table`` at ``table_dir`` in line with a register; returns ``change`` and the changed triples.
+
+    ``change`` is ``remove`` for triples that the register no longer supports and ``add`` for new ones. They
+    are written to the new folder ``changes_dir``. A triple that several stations give, such as a label,
+    stays while one of them does. Old and new triples meet in one aggregation, which also removes repeats.
+    Without a change the stored graph stays as it is.
+    """
+    table = graph_table(spark, table_dir)
+    new = asset_graph(stations, measurands, ns, expand="inline").triples
+    sides = table.read().withColumn("new", F.lit(False)).union(new.withColumn("new", F.lit(True)))
+    seen = sides.groupBy(*TRIPLE_COLUMNS).agg(F.min("new").alias("only_new"), F.max("new").alias("is_new"))
+    change = F.when(F.col("only_new"), "add").when(~F.col("is_new"), "remove")
+    seen.select(change.alias("change"), *TRIPLE_COLUMNS).where("change IS NOT NULL").write.mode("errorifexists").parquet(changes_dir)
+    changes = spark.read.schema(f"change string, {TRIPLE_DDL}").parquet(changes_dir)
+    touched = table.partition_values(changes)
+    if touched:
+        table.write_partitions(new, (table.latest_version() or 0) + 1, touched)
+    return changes
+
+
 def ntriples_lines(triples: DataFrame) -> DataFrame:
     """Distinct N-Triples lines of a triples DataFrame; one column ``line``."""
     return triples.select(triple_line().alias("line")).distinct()
@@ -161,6 +191,12 @@ def graph_predicate_counts(spark: SparkSession, base_dir: str, ns: Namespace | N
     return ctx.graph.triples.groupBy("p").agg(F.count(F.lit(1)).alias("triples"))
 
 
+def graph_conformance(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
+    """Edges of the stored graph with an end that lacks the class that the vocabulary declares for it."""
+    ctx = load_context(spark, base_dir, ns, graph_path)
+    return nonconforming_edges(ctx.graph.triples, declared_classes(ctx.ns))
+
+
 def sensor_overview(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:
     """Every sensor with its station's name, municipality, type label, elevation, measurand label and unit."""
     ctx = load_context(spark, base_dir, ns, graph_path)
@@ -320,3 +356,21 @@ SELECT '{NS}' || station_id AS station, name, '{NS}municipality/' || municipalit
        CAST(installed_year AS VARCHAR) AS installed_year
 FROM valid
 """
+
+GRAPH_CONFORMANCE_SQL = f"""
+WITH graph AS MATERIALIZED ({ASSET_GRAPH_TRIPLES_SQL}),
+declared(name, subject_class, object_class) AS (VALUES
+  ('hasSensor', 'WeatherStation', 'Sensor'), ('installedAt', 'Sensor', 'WeatherStation'),
+  ('municipality', 'WeatherStation', 'Municipality'), ('stationType', 'WeatherStation', 'StationType'),
+  ('measurand', 'Sensor', 'Measurand'), ('ts#hasTimeseries', 'Sensor', 'ts#Timeseries'),
+  ('latitude', 'WeatherStation', NULL), ('longitude', 'WeatherStation', NULL), ('elevation', 'WeatherStation', NULL),
+  ('installedYear', 'WeatherStation', NULL), ('hasUnit', 'Measurand', NULL),
+  ('ts#hasExternalId', 'ts#Timeseries', NULL), ('ts#hasResource', 'ts#Timeseries', NULL)),
+ends AS (
+  SELECT s, p, o_str AS o, 'subject' AS side, s AS node, '{NS}' || subject_class AS missing_class
+  FROM graph JOIN declared ON p = '{NS}' || name
+  UNION ALL SELECT s, p, o_str, 'object', o_str, '{NS}' || object_class
+  FROM graph JOIN declared ON p = '{NS}' || name WHERE object_class IS NOT NULL)
+SELECT s, p, o, side, missing_class FROM ends
+WHERE NOT EXISTS (SELECT 1 FROM graph t WHERE t.p = '{RDF_TYPE_IRI}' AND t.s = node AND t.o_str = missing_class)
+"""

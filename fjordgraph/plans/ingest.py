@@ -9,11 +9,14 @@ from pyspark.sql import types as T
 from ..functions.rounding import format_fixed
 from ..operators.forecasts import (
     LATEST_COLUMNS,
+    forecast_errors,
     forecast_steps as steps_of,
+    measured_temperatures,
     measurement_rows,
     merge_newest,
     parse_payloads,
     quarantined,
+    temperature_forecasts,
 )
 from ..sources import tables
 from ..sources.snapshots import PartitionedSnapshots, SnapshotTable
@@ -122,6 +125,12 @@ def ingest_forecasts_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return newest_table(spark, f"{out}/latest").read()
 
 
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far forecast temperatures were from the measured ones, by whole hours from fetch to forecast time."""
+    forecasts = temperature_forecasts(forecast_steps(spark, base_dir))
+    return forecast_errors(forecasts, measured_temperatures(tables.measurements(spark, base_dir)))
+
+
 def request_urls(stations: DataFrame, base: str = DEFAULT_FORECAST_BASE) -> DataFrame:
     """A forecast request URL per station id: coordinates to four decimals, altitude as an integer."""
     url = F.concat(
@@ -223,3 +232,14 @@ SELECT station_id, timestamp, temperature, wind_speed, precipitation, fetched_at
 WHERE temperature IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, timestamp
   ORDER BY fetched_at DESC, temperature DESC, wind_speed DESC NULLS LAST, precipitation DESC NULLS LAST) = 1"""
+
+
+FORECAST_ACCURACY_SQL = f"""WITH {_FORECAST_CTES},
+forecasts AS (SELECT DISTINCT station_id, fetched_at, step, timestamp, temperature FROM decoded WHERE temperature IS NOT NULL),
+measured AS (
+  SELECT DISTINCT station_id, timestamp, temperature FROM measurements WHERE temperature <> -99.9 AND isfinite(temperature)),
+pairs AS (
+  SELECT CAST(floor(epoch_us(f.timestamp - f.fetched_at) / 3600000000.0) AS BIGINT) AS lead_hours, f.temperature - m.temperature AS error
+  FROM forecasts f JOIN measured m ON m.station_id = f.station_id AND m.timestamp = f.timestamp)
+SELECT lead_hours, COUNT(*) AS pairs, AVG(abs(error)) AS mae, sqrt(AVG(error * error)) AS rmse, COUNT(*) FILTER (WHERE error > 0) AS too_warm
+FROM pairs GROUP BY lead_hours"""

@@ -15,6 +15,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .store import list_dirs, path_exists
 
@@ -164,7 +165,7 @@ class PartitionedSnapshots:
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths).na.drop("all")
 
     def read(self, values: list[str] | None = None) -> DataFrame:
         """The whole table, or only the partitions named in ``values``."""
@@ -176,7 +177,14 @@ class PartitionedSnapshots:
         """Distinct partition values of ``df``: one per calendar day or bucket, a short list."""
         return sorted(r[0] for r in df.select(self.partition.cast("string")).distinct().collect() if r[0] is not None)
 
-    def write_partitions(self, df: DataFrame, number: int) -> None:
-        """Write ``df`` as version ``number``, replacing the partitions its rows fall in."""
+    def write_partitions(self, df: DataFrame, number: int, only: list[str] | None = None) -> None:
+        """Write ``df`` as version ``number``, replacing the partitions its rows fall in, or those named in ``only``.
+
+        A partition named there may end up empty: each of them also gets one blank row, which readers skip.
+        """
         target = f"{self.path}/v{number:012d}-{uuid.uuid4().hex[:12]}"
-        df.withColumn(_PART, self.partition.cast("string")).write.mode("errorifexists").partitionBy(_PART).parquet(target)
+        rows = df.withColumn(_PART, self.partition.cast("string"))
+        if only is not None:
+            blank = self.spark.createDataFrame([(part,) for part in only], f"{_PART} string")
+            rows = rows.where(F.col(_PART).isin(only)).unionByName(blank, allowMissingColumns=True)
+        rows.write.mode("errorifexists").partitionBy(_PART).parquet(target)
