@@ -61,9 +61,9 @@ def bin_codes(text: str) -> np.ndarray:
     return codes
 
 
-def packed(codes: np.ndarray) -> str:
-    """Two bins to a byte, in hexadecimal."""
-    return (codes[::2] << 4 | codes[1::2]).tobytes().hex()
+def packed(codes: np.ndarray) -> bytes:
+    """Two bins to a byte."""
+    return (codes[::2] << 4 | codes[1::2]).tobytes()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -79,16 +79,16 @@ def edited_text(text: str, following: str) -> str:
 
 
 _RESULT = (
-    ("doc_id", None), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+    ("doc_id", None), ("n_chars", pa.int64()), ("edited_sha256", pa.binary()), ("fingerprint", pa.binary()),
+    ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
 )
-_RESULT_DDL = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_RESULT_DDL = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compared(text: str, codes: np.ndarray, following: str, next_codes: np.ndarray) -> tuple:
     edited = edited_text(text, following)
     edited_codes = bin_codes(edited)
-    digest = hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest()
+    digest = hashlib.sha256(edited.encode("utf-8", "replace")).digest()
     return len(text), digest, packed(codes), packed(edited_codes), likeness(codes, edited_codes), likeness(codes, next_codes)
 
 
@@ -151,4 +151,6 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         found.where("edge = 'last'").select("doc_id", "text", "task").join(chain, "task")
         .join(firsts.withColumnRenamed("task", "next_task"), "next_task").select("doc_id", "text", "following")
     )
-    return complete.union(open_rows.mapInArrow(close, f"doc_id {kind}, {_RESULT_DDL}"))
+    # Digests and fingerprints are stored as bytes, half as long as their text.
+    texts = {c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return complete.union(open_rows.mapInArrow(close, f"doc_id {kind}, {_RESULT_DDL}")).withColumns(texts)

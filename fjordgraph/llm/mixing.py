@@ -7,7 +7,8 @@ documents at a time along the one direction that leaves both the expected words
 of documents unchanged, until one of them is 0 or 1. A dozen documents remain undecided in the end; of all
 ways to decide them, the one that lands closest to the totals is chosen.
 
-Large sources are drawn in parts. Only the undecided documents of each part meet.
+Large sources are drawn in parts. The undecided documents of the parts are drawn again, in ever fewer parts,
+until those of a source fit into one.
 """
 
 from __future__ import annotations
@@ -114,8 +115,7 @@ def _mix(numbered: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "named")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("named"))).select(
-        *sizes.columns, "source_size", "target", F.floor(rate + 1e-9).alias("sure"), rate.alias("rate"),
-        F.pmod("key", F.ceil(F.col("documents") / PART_ROWS)).alias("part"),
+        *sizes.columns, "source_size", "target", F.floor(rate + 1e-9).alias("sure"), rate.alias("rate"), F.col("documents").alias("open"), F.lit(0).alias("part"),
     )
     shared = rated.select("*", F.greatest(F.lit(0.0), F.col("rate") - F.col("sure")).alias("share")).drop("rate")
 
@@ -130,22 +130,28 @@ def _mix(numbered: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
         group["share"] = land(group["share"].to_numpy(), group["size"].to_numpy())
         return group
 
-    schema = shared.schema
-    drawn = stored(shared.groupBy("source", "part").applyInPandas(draw, schema), "mix_drawn")
     undecided = (F.col("share") > 0) & (F.col("share") < 1)
-    landed = drawn.where(undecided).groupBy("source").applyInPandas(finish, schema)
-    return drawn.where(~undecided).union(landed).select(
-        "row", "doc_id", "size", "source_size", "target", (F.col("sure") + F.round("share")).cast("long").alias("repeats")
-    )
+    parts = F.ceil(F.col("open") / PART_ROWS)
+    left, done = shared, []
+    most_open = targets.agg(F.max("documents")).first()[0] or 0
+    while most_open > PART_ROWS:
+        dealt = left.withColumn("part", F.pmod(F.xxhash64("key", F.lit(len(done))), parts).cast("int"))
+        drawn = stored(dealt.groupBy("source", "part").applyInPandas(draw, shared.schema), "mix_drawn").withColumn("open", parts * LANDING_ROWS)
+        done.append(drawn.where(~undecided))
+        left, most_open = drawn.where(undecided), -(-most_open // PART_ROWS) * LANDING_ROWS
+    result = left.groupBy("source").applyInPandas(finish, shared.schema)
+    for more in done:
+        result = result.union(more)
+    return result.select("row", "doc_id", "size", "source_size", "target", (F.col("sure") + F.round("share")).cast("long").alias("repeats"))
 
 
 def mixed_corpus(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, with the columns of ``docs``.
 
-    The documents are stored with their numbers first, so the draw and the texts share one numbering.
+    All columns stay, whatever their names; null texts and sources are handled as in ``mix_documents``. The
+    documents are stored with their numbers first, so the draw and the texts share one numbering.
     """
-    numbered = stored(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered_documents")
-    mix = _mix(numbered.select(F.col("_row").alias("row"), "doc_id", "source", "text"), weights, most)
-    taken = mix.where("repeats > 0").select(F.col("row").alias("_row"), F.col("repeats").alias("_repeats"))
-    repeated = numbered.join(taken, "_row").select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.expr("sequence(1L, _repeats)")).alias("_copy"))
-    return repeated.drop("_copy")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")), "numbered_documents")
+    mix = _mix(numbered.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, most)
+    taken = numbered.join(mix.where("repeats > 0").select("row", "repeats"), "row")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "repeats")).alias("copy")).select("doc.*")

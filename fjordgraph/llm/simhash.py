@@ -26,6 +26,8 @@ SHINGLE_WORDS = 4
 DISTANCE = 4
 BITS = 64
 HASH_SEED = 42
+# Groups with more than one in so many rows are named without a shuffle; there are at most as many of them.
+HOT_SHARE = 256
 
 
 def simhash(text: str, words_per_shingle: int = SHINGLE_WORDS) -> int:
@@ -124,25 +126,30 @@ def _grouped(numbered: DataFrame, words_per_shingle: int, distance: int) -> Data
     """``near_duplicates`` of documents that have their ``row`` already."""
     hashed = numbered.select("row", "doc_id", fingerprints(F.col("text"), words_per_shingle).alias("fingerprint"))
     prints = stored(hashed, "simhash")
-    groups = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash_groups")
+    groups = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("held")), "simhash_groups")
     found = connected_components(linked_fingerprints(groups.select("fingerprint"), distance))
     linked = groups.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = linked.join(smallest, "component").select("fingerprint", "component", "component_id")
-    return prints.join(named, "fingerprint", "left").join(groups, "fingerprint").select(
-        "row", "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("component"),
-        F.coalesce("component_id", "first_id").alias("component_id"),
+    names = groups.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("component_id", "first_id").alias("component_id"), "held"
     )
+    total = groups.agg(F.sum("held")).first()[0] or 0
+    hot = F.broadcast(names.where(F.col("held") > total / HOT_SHARE))
+    rest = prints.join(hot.select("fingerprint"), "fingerprint", "left_anti").join(names.hint("merge"), "fingerprint")
+    columns = ["row", "doc_id", "fingerprint", "component", "component_id"]
+    return prints.join(hot, "fingerprint").select(*columns).union(rest.select(*columns))
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` that come first in their group of near-duplicates, by id, then by place.
+    """The rows of ``docs`` that come first in their group of near-duplicates, by id (null last), then by place.
 
-    The documents are stored with their numbers first: numbered anew on a second reading, rows could get
-    other numbers, since files are split by the number of cores present.
+    Null and empty texts have the same fingerprint, so they are one group. All columns stay, whatever their
+    names; an empty table stays empty. The documents are stored with their numbers first: numbered anew on a
+    second reading, rows could get other numbers, since files are split by the number of cores present.
     """
-    numbered = stored(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered_documents")
-    found = _grouped(numbered.select(F.col("_row").alias("row"), "doc_id", "text"), words_per_shingle, distance)
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")), "numbered_documents")
+    found = _grouped(numbered.select("row", "doc.doc_id", "doc.text"), words_per_shingle, distance)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = found.groupBy("component").agg(F.min_by("row", order).alias("_row")).select("_row")
-    return numbered.join(first, "_row", "left_semi").drop("_row")
+    first = found.groupBy("component").agg(F.min_by("row", order).alias("row")).select("row")
+    return numbered.join(first, "row", "left_semi").select("doc.*")

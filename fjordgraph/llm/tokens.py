@@ -47,7 +47,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:

@@ -11,8 +11,9 @@ most toxic stretches, and for its most toxic words, so that a single insult in a
 away. A logistic curve, fitted on labelled documents that were not counted, turns these differences into a
 probability.
 
-Only a text's most toxic words matter. Every task holds the most toxic and the most common words, and a
-text is joined to the table only if one of its other words could still be among its most toxic ones.
+Only telling words count: those that several toxic documents hold and that are many times likelier there.
+Texts meet them in a join. A bitmap of their hashes, of a fixed size, tells every task which words are worth
+sending, so most are never sent. Where it says so wrongly, the join finds nothing.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ from .tables import stored
 SYMBOLS = 32
 ORDER = 4
 STRETCHES = (8, 16)
-WORDS_AT_HAND = 1 << 18
 TOP_WORDS = (1, 3)
+# A telling word is in at least so many toxic documents and has at least this log-ratio, about seven times as likely.
+TELLING_DOCUMENTS = 3
+TELLING_RATIO = 2.0
+BITMAP_BITS = 1 << 24
 CALIBRATION_FOLDS = 5
 CALIBRATION_ROWS = 20_000
 
@@ -142,15 +146,14 @@ def _count_expressions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     yield pd.DataFrame({"is_word": False, "key": used, "ordinary": counts[0, used], "toxic": counts[1, used]})
 
 
-class WordRatios:
-    """Log-probability of each word under the toxic model minus that under the ordinary one.
+class TellingWords:
+    """The telling words of ``counts`` (``key, ordinary, toxic``: numbers of documents that hold a word).
 
-    ``counts`` (``key, ordinary, toxic``) are numbers of documents that hold the word. About ``at_hand``
-    words are in ``keys`` and ``values``, the others in the table ``others``, where none is above
-    ``highest``. A word that was never counted has the ratio ``unseen``.
+    ``table`` has their ``key`` and ``ratio``: the log-probability under the toxic model minus that under
+    the ordinary one. ``bitmap`` has a bit for each slot of a key that may be among them.
     """
 
-    def __init__(self, counts: DataFrame, at_hand: int = WORDS_AT_HAND):
+    def __init__(self, counts: DataFrame, bits: int = BITMAP_BITS):
         kinds = ("ordinary", "toxic")
         sums = [F.count(F.lit(1)).alias("words")]
         for kind in kinds:
@@ -158,68 +161,57 @@ class WordRatios:
                 ("kinds", F.col(kind) > 0), ("once", F.col(kind) == 1), ("twice", F.col(kind) == 2)))]
         known = counts.agg(*sums).first()
         shared = (F.col("ordinary") + F.col("toxic") + 0.5) / (known["ordinary"] + known["toxic"] + 0.5 * (known["words"] + 1))
-        logs, backoffs = [], []
+        logs = []
         for kind in kinds:
             once, twice, total = known[f"{kind}_once"], known[f"{kind}_twice"], known[kind]
             discount = once / (once + 2 * twice) if once and twice else 0.5
-            backoffs.append(discount * known[f"{kind}_kinds"] / total if total else 1.0)
-            logs.append(F.log(F.greatest(F.col(kind) - discount, F.lit(0.0)) / max(total, 1) + backoffs[-1] * shared))
-        self.unseen = float(np.log(backoffs[1] / backoffs[0]))
-        rated = counts.select("key", (F.col("ordinary") + F.col("toxic")).alias("documents"), (logs[1] - logs[0]).alias("ratio"))
-        near, self.highest = F.lit(True), -np.inf
-        if known["words"] > at_hand:
-            share = 1 - at_hand / 2 / known["words"]
-            self.highest, common = rated.agg(*(F.percentile_approx(c, share, 100_000) for c in ("ratio", "documents"))).first()
-            near = (F.col("ratio") > self.highest) | (F.col("documents") > common)
-        self.others = rated.where(~near).select("key", "ratio")
-        held = rated.where(near).select("key", "ratio").toArrow()
-        keys, values = held["key"].to_numpy(), held["ratio"].to_numpy()
-        order = np.argsort(keys)
-        self.keys, self.values = (keys[order], values[order]) if len(keys) else (np.zeros(1, np.int64), np.array([self.unseen]))
+            backoff = discount * known[f"{kind}_kinds"] / total if total else 1.0
+            logs.append(F.log(F.greatest(F.col(kind) - discount, F.lit(0.0)) / max(total, 1) + backoff * shared))
+        rated = counts.select("key", "toxic", (logs[1] - logs[0]).alias("ratio"))
+        telling = rated.where((F.col("toxic") >= TELLING_DOCUMENTS) & (F.col("ratio") >= TELLING_RATIO))
+        self.table = stored(telling.select("key", "ratio"), "telling_words")
+        slot = F.col("key").bitwiseAND(bits - 1)
+        held = self.table.groupBy(F.shiftright(slot, 3).cast("int").alias("byte")).agg(
+            F.bit_or(F.expr(f"shiftleft(1, int(key & {bits - 1} & 7))")).alias("bits")
+        ).toArrow()
+        self.bitmap = np.zeros(bits // 8, np.uint8)
+        self.bitmap[held["byte"].to_numpy()] = held["bits"].to_numpy()
+
+
+def possible(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Those of ``keys`` whose slot in the bitmap is set."""
+    slots = keys & (8 * len(bitmap) - 1)
+    return keys[bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1]
 
 
 class ToxicityModel:
     """Scores whole texts between 0 and 1; higher is likelier toxic. Null texts count as empty."""
 
-    def __init__(self, ratios: np.ndarray, word_ratios: WordRatios):
-        self.ratios, self.word_ratios = ratios, word_ratios
+    def __init__(self, ratios: np.ndarray, telling: TellingWords):
+        self.ratios, self.telling = ratios, telling
         self.curve: Logistic | None = None
 
     def measured(self, docs: DataFrame, columns: list[str]) -> DataFrame:
         """For each row of ``docs``: ``doc`` (the named columns), ``features`` and ``tops``, the ratios of its most toxic words."""
-        ratios, keys, values = self.ratios, self.word_ratios.keys, self.word_ratios.values
-        unseen, highest, most = self.word_ratios.unseen, self.word_ratios.highest, max(TOP_WORDS)
-        complete = highest == -np.inf
+        ratios, bitmap = self.ratios, self.telling.bitmap
 
         def measure(texts: pd.Series) -> pd.DataFrame:
-            rows = []
-            for text in texts:
-                held = words(text or "")
-                at = np.minimum(np.searchsorted(keys, held), len(keys) - 1)
-                known = keys[at] == held
-                tops, missing = np.sort(values[at[known]])[::-1][:most], held[~known]
-                if complete:
-                    tops = np.sort(np.r_[tops, np.full(min(most, len(missing)), unseen)])[::-1][:most]
-                if complete or len(tops) == most and tops[-1] >= max(highest, unseen):
-                    missing = missing[:0]
-                rows.append((features(text or "", ratios), tops, missing))
-            return pd.DataFrame(rows, columns=["features", "tops", "missing"])
-
-        measures = F.pandas_udf(measure, "features array<double>, tops array<double>, missing array<long>")(F.col("text"))
+            rows = [(features(text or "", ratios), possible(words(text or ""), bitmap)) for text in texts]
+            return pd.DataFrame(rows, columns=["features", "words"])
+
+        measures = F.pandas_udf(measure, "features array<double>, words array<long>")(F.col("text"))
         doc = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc")
         rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), doc, measures.alias("m")), "toxicity_features")
-        waiting = rows.where(F.size("m.missing") > 0)
+        waiting = rows.where(F.size("m.words") > 0)
         found = (
-            waiting.select("row", F.explode("m.missing").alias("key"))
-            .join(self.word_ratios.others, "key")
+            waiting.select("row", F.explode("m.words").alias("key"))
+            .join(self.telling.table, "key")
             .groupBy("row")
-            .agg(F.collect_list("ratio").alias("found"))
+            .agg(F.slice(F.sort_array(F.collect_list("ratio"), asc=False), 1, max(TOP_WORDS)).alias("tops"))
         )
-        counted = F.coalesce("found", F.array().cast("array<double>"))
-        never = F.array_repeat(F.lit(unseen), F.least(F.lit(most), F.size("m.missing") - F.size(counted)))
-        tops = F.slice(F.sort_array(F.concat("m.tops", counted, never), asc=False), 1, most)
-        return rows.where(F.size("m.missing") == 0).select("doc", "m.features", "m.tops").union(
-            waiting.join(found, "row", "left").select("doc", "m.features", tops.alias("tops"))
+        none = F.array().cast("array<double>")
+        return rows.where(F.size("m.words") == 0).select("doc", "m.features", none.alias("tops")).union(
+            waiting.join(found, "row", "left").select("doc", "m.features", F.coalesce("tops", none).alias("tops"))
         )
 
     def scored(self, docs: DataFrame, columns: list[str], name: str = "score") -> DataFrame:
@@ -232,11 +224,11 @@ class ToxicityModel:
         return self.measured(docs, columns).select("doc.*", F.pandas_udf(scores, T.DoubleType())("features", "tops").alias(name))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", words_at_hand: int = WORDS_AT_HAND) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", bitmap_bits: int = BITMAP_BITS) -> ToxicityModel:
     """Count both language models on every labelled document, except a fifth that fits the probability curve.
 
-    The driver receives at most one row per sequence and about ``words_at_hand`` words; scores do not
-    depend on that number. The curve is fitted on at most ``CALIBRATION_ROWS`` documents. Without labels
+    The driver receives at most one row per sequence and ``bitmap_bits`` bits, a power of two on which scores
+    do not depend. The curve is fitted on at most ``CALIBRATION_ROWS`` documents. Without labels
     every text scores the same.
     """
     known = clean_labels(labels, label)
@@ -254,7 +246,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", words
     narrow = [F.col("key").cast("int").alias("key"), *(F.col(c).cast("float").alias(c) for c in ("ordinary", "toxic"))]
     for part in sums.where(~F.col("is_word")).select(*narrow).toArrow().to_batches():
         counts[0, part["key"]], counts[1, part["key"]] = part["ordinary"], part["toxic"]
-    model = ToxicityModel(log_ratios(counts), WordRatios(sums.where("is_word"), words_at_hand))
+    model = ToxicityModel(log_ratios(counts), TellingWords(sums.where("is_word"), bitmap_bits))
     sample = model.measured(sampled_texts(docs, known.where(held), CALIBRATION_ROWS), ["y"]).select("doc.y", "features", "tops").toPandas()
     if sample.empty:
         model.curve = Logistic(np.zeros((1, len(features("", model.ratios)) + len(TOP_WORDS))), np.array([0.0]))

@@ -39,7 +39,7 @@ def reordered(docs):
 def odd_docs(spark):
     """The odd rows, with extra columns named like the operators' own."""
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
-    clashing = ("score", "shard", "slot", "row", "_row", "task", "fingerprint", "size", "words", "start", "component", "target")
+    clashing = ("score", "shard", "slot", "row", "_row", "_repeats", "_copy", "copy", "repeats", "doc", "held", "part", "open", "task", "fingerprint", "size", "words", "start", "component", "target")
     return docs.withColumns({name: F.lit("own") for name in clashing})
 
 

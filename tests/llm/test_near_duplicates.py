@@ -68,7 +68,7 @@ def test_documents_get_the_smallest_reachable_id(odd_docs):
         smallest[root[i]] += [d for d in prints[value] if d is not None]
     expected = sorted((str(d), str(min(smallest[root[i]], default=None))) for i, v in enumerate(values) for d in prints[v])
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in near_duplicates(odd_docs).collect()) == expected
-    kept = without_near_duplicates(odd_docs.drop("_row")).collect()
+    kept = without_near_duplicates(odd_docs).collect()
     assert len(kept) == len(set(root.values()))
 
 

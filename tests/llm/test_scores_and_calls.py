@@ -1,11 +1,12 @@
 import json
 
+import numpy as np
 import pytest
 import xxhash
 
 from fjordgraph.llm.quality import fit_quality
 from fjordgraph.llm.tool_calls import link_tool_calls, schema_errors
-from fjordgraph.llm.toxicity import WordRatios, fit_toxicity, words
+from fjordgraph.llm.toxicity import TellingWords, fit_toxicity, possible, words
 
 from .conftest import SCHEMA, odd_rows, prose
 
@@ -28,21 +29,21 @@ def test_toxic_words_raise_the_score_of_unseen_texts(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(None, 1), (3, None), (3, 1)], "doc_id long, toxic int")
     scores = toxicity(fit_toxicity(docs, labels), docs)
     assert all((scores[i] >= 0.3) == (i % 3 == 0) for i in range(200, 300))
-    assert toxicity(fit_toxicity(docs, labels, words_at_hand=4), docs) == pytest.approx(scores)
+    assert toxicity(fit_toxicity(docs, labels, bitmap_bits=8), docs) == pytest.approx(scores)
     blank = fit_toxicity(odd_docs, labels.limit(0))
     found = blank.scored(odd_docs, ["doc_id"]).collect()
     assert len(found) == len(odd_rows()) and all(0 <= r["score"] <= 1 for r in found)
     assert fit_toxicity(no_docs, labels).scored(no_docs, ["doc_id"]).count() == 0
 
 
-def test_words_count_once_and_rare_ones_say_little(spark):
+def test_words_count_once_and_rare_ones_say_nothing(spark):
     assert words("Trash, trash! TRASH").tolist() == words("trash").tolist()
     assert len(words("")) == len(words(" .,\n")) == 0
     common, insult, rare = (int(words(w)[0]) for w in ("river", "blurgh", "seldom"))  # "blurgh" is an invented insult
     counts = spark.createDataFrame([(common, 900, 100), (insult, 0, 80), (rare, 0, 1)], "key long, ordinary long, toxic long")
-    table = WordRatios(counts)
-    ratios = dict(zip(table.keys.tolist(), table.values.tolist()))
-    assert ratios[insult] > ratios[rare] > ratios[common]
+    telling = TellingWords(counts)
+    assert [(r["key"], r["ratio"] > 2) for r in telling.table.collect()] == [(insult, True)]
+    assert possible(np.array([common, insult, rare]), telling.bitmap).tolist() == [insult]
 
 
 def test_words_never_share_counts():

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from tokenizers import Tokenizer
 
+from fjordgraph.llm import mixing
 from fjordgraph.llm.mixing import mix_documents, mixed_corpus, source_targets
 from fjordgraph.llm.packing import pack_documents
 from fjordgraph.llm.token_files import decode_segment, encode_segment, read_token_files, write_token_files
@@ -21,12 +22,11 @@ from .conftest import SCHEMA, odd_rows, prose, reordered
 def whole():
     """Ids of a text encoded in one go."""
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(alphabet=" \n\tab'sZé.,1 \x00", max_size=40))
+@given(st.lists(st.sampled_from([*" \n\tab'sZé.,1 \x00", "<|endoftext|>"]), max_size=40).map("".join))
 def test_pieces_encode_like_the_whole_text(text):
     encode = test_pieces_encode_like_the_whole_text.__dict__.setdefault("encoder", Encoder(default_tokenizer()))
     expected = encode.tokenizer.encode(text, add_special_tokens=False).ids
@@ -90,6 +90,17 @@ def test_the_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert mixed_corpus(docs).count() == sum(r[-1] for r in first)
 
 
+def test_large_sources_are_drawn_in_ever_fewer_parts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PART_ROWS", 30)
+    rows = [(i, prose(i, 20 + i * 37 % 90), "en", f"s{i % 4 if i % 3 else 0}", 1) for i in range(900)]
+    taken, targets = Counter(), {}
+    for r in mix_documents(spark.createDataFrame(rows, SCHEMA)).collect():
+        source = rows[r["doc_id"]][3]
+        taken[source] += r["size"] * r["repeats"]
+        targets[source] = r["target"]
+    assert sum(taken.values()) and all(abs(taken[s] - t) < 0.01 * t for s, t in targets.items())
+
+
 def test_the_mix_takes_the_same_documents_in_any_order(spark):
     rows = [(i, prose(i, 20 + i * 37 % 300), "en", f"s{i % 3}", 1) for i in range(300)]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -99,7 +110,10 @@ def test_the_mix_takes_the_same_documents_in_any_order(spark):
 
 
 def test_odd_and_empty_tables(odd_docs, no_docs, spark):
-    assert mix_documents(odd_docs).count() == len(odd_rows())
+    mix = mix_documents(odd_docs)
+    assert mix.count() == len(odd_rows())
+    corpus = mixed_corpus(odd_docs)
+    assert corpus.columns == odd_docs.columns and corpus.count() == sum(r["repeats"] for r in mix.collect())
     assert mix_documents(no_docs).count() == pack_documents(no_docs).count() == 0
     path = run_dir(spark, "no_tokens")
     write_token_files(no_docs, path)
