@@ -1,6 +1,6 @@
 """A training corpus from raw documents: filtered, de-duplicated, mixed and packed.
 
-Each stage reads what the one before it kept. Between stages the documents are written to the folder that
+Each stage reads what the one before it kept, with its rows in any order, repeated or none at all. Between stages the documents are written to the folder that
 the cluster shares, so a lost executor never repeats an earlier stage.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordgraph.llm.mixing import mixed_corpus
-from fjordgraph.llm.packing import pack_documents, checksummed_pieces
+from fjordgraph.llm.packing import pack_documents
 from fjordgraph.llm.quality import fit_quality
 from fjordgraph.llm.queries import GOOD_SCORE, TOXIC_SCORE, table
 from fjordgraph.llm.simhash import without_near_duplicates
@@ -19,30 +19,31 @@ from fjordgraph.llm.toxicity import fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; null and empty texts are scored like any other."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return model.scored(docs, docs.columns, "_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).drop("_toxicity")
+    whole = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    return model.scored(whole, ["doc"]).where(F.col("score") < TOXIC_SCORE).select("doc.*")
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model does not reject."""
+    """Documents that the quality model does not reject; null and empty texts are scored like any other."""
     model = fit_quality(docs, table(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= GOOD_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates."""
     return without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents left out or repeated until each source has its share of the words."""
+    """Documents left out or repeated until each source has its share of the words; a null source is one too."""
     return mixed_corpus(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of each document in the training sequences."""
-    return checksummed_pieces(pack_documents(docs))
+    """The token ids of each piece of each document, and its place in the training sequences."""
+    return pack_documents(docs)
 
 
 STAGES = [
