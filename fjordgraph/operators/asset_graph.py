@@ -162,10 +162,11 @@ def _link_statements(ns: Namespace) -> list[tuple[str, str, str, str]]:
 
 @dataclass(frozen=True)
 class Graph:
-    """A triples DataFrame and the object kind of each predicate."""
+    """A triples DataFrame, the object kind of each predicate and, if stored, the property table."""
 
     triples: DataFrame
     kinds: dict[str, str] = field(default_factory=dict)
+    properties: DataFrame | None = None
 
 
 def predicate_kinds(ns: Namespace) -> dict[str, str]:
@@ -213,18 +214,17 @@ def asset_graph(
             F.when(series.isNotNull(), triple_struct(series, ns.has_external_id, "string", external_id)),
             F.when(series.isNotNull(), triple_struct(series, ns.has_resource, "string", F.lit(m.name))),
         ]
-    structs = (
-        template_structs(s_tpl, station_args(ns))
-        + [
-            F.when(muni.isNotNull(), triple_struct(muni, RDFS_LABEL, "string", F.col("municipality"))),
-            F.when(stype.isNotNull(), triple_struct(stype, RDFS_LABEL, "string", F.col("station_type"))),
-        ]
-        + link_structs
-    )
-    station_part = stations.select(F.inline(F.filter(F.array(*structs), lambda t: t.isNotNull()))).select(
+    structs = template_structs(s_tpl, station_args(ns)) + link_structs
+    # Registrations of one station are copies, so without repeated rows its triples are a set already. Only
+    # labels are shared by stations, and they are few once repeats are gone.
+    station_part = stations.distinct().select(F.inline(F.filter(F.array(*structs), lambda t: t.isNotNull()))).select(
         *TRIPLE_COLUMNS
     )
-    triples = union_all([station_part, measurand_triples(measurands, ns)]).distinct()
+    labels = [
+        map_triples(stations.select(name).distinct(), node, RDFS_LABEL, "string", F.col(name))
+        for name, node in (("municipality", muni), ("station_type", stype))
+    ]
+    triples = union_all([station_part, *labels, measurand_triples(measurands.distinct(), ns)])
     return Graph(triples, predicate_kinds(ns))
 
 

@@ -10,6 +10,8 @@ equals the inner join because the graph is a set. Results are bags.
 Every variable has one kind, taken from the pattern or from the graph's
 predicate kinds, so values join by type as well as by text and no data is
 scanned to find types.
+
+Where the graph has a property table, patterns about the same subject are read from it in one scan.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.terms import value_column
 from .asset_graph import Graph
+from .properties import star
 from .templates import Iri, Literal
 
 NODE_KINDS = ("iri", "blank")
@@ -100,24 +103,57 @@ def _pattern_frame(graph: Graph, pattern: Pattern) -> tuple[DataFrame, list[str]
     return df.select(*cols), names
 
 
+def _stars(graph: Graph, patterns: list[Pattern]) -> list[list[Pattern]]:
+    """Patterns in groups to be read together: by subject where the property table has their predicates, else alone.
+
+    A group's variables are distinct, and a constant subject stays on its own.
+    """
+    columns = set(graph.properties.columns) if graph.properties is not None else set()
+    groups: list[list[Pattern]] = []
+    open_groups: dict[str, list[Pattern]] = {}
+    for pattern in patterns:
+        subject, predicate, obj = pattern
+        if not isinstance(subject, Var) or predicate not in columns:
+            groups.append([pattern])
+            continue
+        group = open_groups.get(subject.name)
+        names = {o.name for _, _, o in group or [] if isinstance(o, Var)} | {subject.name}
+        if group is None or isinstance(obj, Var) and obj.name in names:
+            group = []
+            open_groups.setdefault(subject.name, group)
+            groups.append(group)
+        group.append(pattern)
+    return groups
+
+
+def _group_frame(graph: Graph, group: list[Pattern]) -> tuple[DataFrame, list[str]]:
+    subject = group[0][0]
+    if len(group) == 1:
+        return _pattern_frame(graph, group[0])
+    wanted = [(p, o.name, None) if isinstance(o, Var) else (p, None, o.value) for _, p, o in group]
+    df = star(graph.properties, subject.name, wanted)
+    return df, df.columns
+
+
 def match(graph: Graph, patterns: list[Pattern]) -> DataFrame:
-    """All solutions of the patterns, one column per variable, in order of first use.
+    """All solutions of the patterns, one column per variable.
 
-    Each pattern is read and joined once, whatever the size of the graph. Where many solutions share a
+    Each group of patterns is read and joined once, whatever the size of the graph. Where many solutions share a
     node, such as a popular municipality, adaptive execution broadcasts a small side or splits the large one.
     """
     if not patterns:
         raise ValueError("no patterns")
     _check_kinds(patterns, graph)
-    acc, bound = _pattern_frame(graph, patterns[0])
-    for pattern in patterns[1:]:
-        df, names = _pattern_frame(graph, pattern)
+    first, *rest = _stars(graph, patterns)
+    acc, bound = _group_frame(graph, first)
+    for group in rest:
+        df, names = _group_frame(graph, group)
         shared = [n for n in names if n in bound]
         if not shared:
-            raise ValueError(f"pattern {pattern} shares no variable with the patterns before it")
+            raise ValueError(f"pattern {group[0]} shares no variable with the patterns before it")
         if len(shared) == len(names):
             acc = acc.join(df, on=shared, how="left_semi")
         else:
             acc = acc.join(df, on=shared, how="inner")
-            bound += [n for n in names if n not in bound]
+            bound = [*bound, *(n for n in names if n not in bound)]
     return acc

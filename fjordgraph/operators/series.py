@@ -19,19 +19,15 @@ from ..vocabulary import SENSOR_INFIX, Namespace
 from .templates import union_all
 
 
-# Ways a station's rows are spread when points are joined to their series; a
-# station holding a large share of all rows is split over this many tasks.
-JOIN_SALT = 16
-
-
-def salted_join(small: DataFrame, big: DataFrame, key: str, salt_from: list[str], salt: int = JOIN_SALT) -> DataFrame:
-    """Inner join on ``key`` that splits each key's rows of ``big`` over ``salt`` tasks.
+def salted_join(small: DataFrame, big: DataFrame, key: str, salt_from: list[str], salt: int | None = None) -> DataFrame:
+    """Inner join on ``key`` that splits each key's rows of ``big`` over ``salt`` tasks, by default all shuffle partitions.
 
     ``big`` rows get a salt from a hash of ``salt_from`` columns; ``small`` rows
     are repeated once per salt value. The small side is the per-sensor
     bindings, so the repetition is cheap, while a hot station's measurement
     rows no longer meet in one task.
     """
+    salt = salt or int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if salt <= 1:
         return small.join(big, key, "inner")
     big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(salt)))
@@ -267,6 +263,14 @@ def series_stats(
     )
 
 
+def _value_of(resource: Column, resources: tuple[str, ...], bounds: Bounds) -> Column:
+    """The row's value in the column that ``resource`` names; null if it lies outside the bounds."""
+    value = F.lit(None).cast("double")
+    for r in resources:
+        value = F.when((resource == F.lit(r)) & bounds.value_condition(F.col(r)), F.col(r).cast("double")).otherwise(value)
+    return value
+
+
 def attach_series(
     bindings: DataFrame,
     st: SeriesTable,
@@ -274,31 +278,30 @@ def attach_series(
     bounds: Bounds | None = None,
     id_col: str = "external_id",
     resource_col: str = "resource",
-    salt: int = JOIN_SALT,
+    salt: int | None = None,
+    row_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Join each binding to the points of its series: the bindings' columns plus ``timestamp, value``.
 
-    The join runs on the wide table's own key, recovered from the series id, so
-    no id is computed per measurement row, and it is salted so that a station
-    with a large share of all rows is split over ``salt`` tasks.
+    The wide table is read and joined once, whatever the number of resources: the bindings of a key meet its
+    rows together, and each joined row then fans out to the values it has. The join runs on the wide table's
+    own key, recovered from the series id, so no id is computed per measurement row, and it is salted so that
+    a station with a large share of all rows is split over ``salt`` tasks. ``row_columns`` of the wide table
+    are kept.
     """
     resources = st.pick(resources)
     bounds = bounds or Bounds()
-    base = _bounded(st, resources, bounds)
-    out_cols = [c for c in bindings.columns]
-    parts = []
+    key = F.lit(None).cast("string")
     for r in resources:
-        sel = bindings.where(F.col(resource_col) == F.lit(r)).withColumn(
-            "_series_key", st.key_of(F.col(id_col), r)
-        ).where(F.col("_series_key").isNotNull())
-        pts = base.where(bounds.value_condition(F.col(r))).select(
-            F.col(st.key).alias("_series_key"),
-            F.col(st.time).alias("timestamp"),
-            F.col(r).cast("double").alias("value"),
-        )
-        joined = salted_join(sel, pts, "_series_key", ["timestamp"], salt)
-        parts.append(joined.select(*out_cols, "timestamp", "value"))
-    return union_all(parts)
+        key = F.when(F.col(resource_col) == F.lit(r), st.key_of(F.col(id_col), r)).otherwise(key)
+    known = bindings.select(key.alias("_series_key"), F.struct(F.col(resource_col).alias("resource"), F.struct(*bindings.columns).alias("binding")).alias("_b"))
+    per_key = known.where(F.col("_series_key").isNotNull()).groupBy("_series_key").agg(F.collect_list("_b").alias("_bindings"))
+    rows = _bounded(st, resources, bounds).select(
+        F.col(st.key).alias("_series_key"), F.col(st.time).alias("timestamp"), *resources, *row_columns
+    )
+    joined = salted_join(per_key, rows, "_series_key", ["timestamp"], salt).withColumn("_b", F.explode("_bindings"))
+    valued = joined.withColumn("value", _value_of(F.col("_b.resource"), resources, bounds))
+    return valued.where(F.col("value").isNotNull()).select("_b.binding.*", "timestamp", "value", *row_columns)
 
 
 def data_point_triples(
@@ -307,7 +310,7 @@ def data_point_triples(
     row_key: Column,
     ns: Namespace | None = None,
     resources=None,
-    salt: int = JOIN_SALT,
+    salt: int | None = None,
 ) -> DataFrame:
     """Each point of a linked series as three triples, without storing them.
 
@@ -317,21 +320,12 @@ def data_point_triples(
     that repeated rows still get distinct points.
     """
     ns = ns or Namespace()
-    resources = st.pick(resources)
-    table = st.table.withColumn("_row_key", row_key)
-    parts = []
-    for r in resources:
-        sel = links.where(F.col("resource") == F.lit(r)).select(
-            F.col("series").alias("_series"), st.key_of(F.col("external_id"), r).alias("_series_key")
-        ).where(F.col("_series_key").isNotNull())
-        pts = table.where(F.col(r).isNotNull()).select(
-            F.col(st.key).alias("_series_key"),
-            F.col(st.time).alias("_ts"),
-            F.col(r).cast("double").alias("_value"),
-            F.concat(F.lit("_:dp"), F.md5(F.concat_ws("|", F.lit(r), F.col("_row_key")))).alias("_point"),
-        )
-        parts.append(salted_join(sel, pts, "_series_key", ["_ts"], salt))
-    points = union_all(parts)
+    table = SeriesTable(st.table.withColumn("_row_key", row_key), st.resources, st.key, st.time, st.infix)
+    attached = attach_series(links.select("series", "external_id", "resource"), table, resources, salt=salt, row_columns=("_row_key",))
+    points = attached.select(
+        F.col("series").alias("_series"), F.col("timestamp").alias("_ts"), F.col("value").alias("_value"),
+        F.concat(F.lit("_:dp"), F.md5(F.concat_ws("|", "resource", "_row_key"))).alias("_point"),
+    )
     null_s, null_d, null_t = (F.lit(None).cast(t) for t in ("string", "double", "timestamp_ntz"))
     triples = F.array(
         F.struct(F.col("_series").alias("s"), F.lit(ns.has_data_point).alias("p"), F.lit("blank").alias("o_type"),

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.terms import TRIPLE_COLUMNS, TRIPLE_DDL
 from ..operators.asset_graph import Graph, Measurand, asset_graph, collect_measurands, predicate_kinds
+from ..operators.properties import property_table
 from ..operators.series import SeriesTable
 from ..sources import tables
-from ..sources.store import files_fingerprint, first_complete, shared_dir
+from ..sources.store import files_fingerprint, first_complete, path_exists, shared_dir
 from ..vocabulary import Namespace
 
 
@@ -41,10 +42,14 @@ class WeatherContext:
         return SeriesTable(table, tuple(m.name for m in self.vocab))
 
 
+PROPERTIES = "_properties"
+
+
 def stored_graph(spark: SparkSession, path: str, ns: Namespace) -> Graph:
-    """A graph written by :func:`store_graph`, partitioned by predicate."""
+    """A graph written by :func:`store_graph`, partitioned by predicate, with its property table if it has one."""
     df = spark.read.schema(TRIPLE_DDL).parquet(path).select(*TRIPLE_COLUMNS)
-    return Graph(df, predicate_kinds(ns))
+    beside = path + PROPERTIES
+    return Graph(df, predicate_kinds(ns), spark.read.parquet(beside) if path_exists(spark, f"{beside}/_SUCCESS") else None)
 
 
 def store_graph(graph: Graph, path: str) -> None:
@@ -63,10 +68,8 @@ def load_context(
     With ``graph_path`` the job matches over that stored graph, reading only
     the predicate partitions its patterns name. Otherwise the graph is first
     built from the register in one pass (one de-duplicating shuffle) and
-    stored in a new run folder under the shared folder: a stored graph has
-    known file sizes at planning time, so pattern joins are planned as
-    broadcasts of small predicate partitions, which is cheaper than
-    re-deriving each pattern's triples from the register.
+    stored in a new run folder under the shared folder, with a property table
+    that answers all patterns about one subject in one scan.
     """
     ns = ns or Namespace()
     st = tables.stations(spark, base_dir)
@@ -78,7 +81,7 @@ def load_context(
 
 
 # Part of the stored-graph key: bump when the mapping changes what it writes.
-GRAPH_LAYOUT = "triples-v1"
+GRAPH_LAYOUT = "triples-v2"
 
 
 def materialized_graph(spark: SparkSession, base_dir: str, ns: Namespace, stations, measurands, vocab) -> str:
@@ -99,4 +102,7 @@ def materialized_graph(spark: SparkSession, base_dir: str, ns: Namespace, statio
         return found
     path = f"{parent}/{uuid.uuid4().hex[:16]}/graph"
     store_graph(asset_graph(stations, measurands, ns, vocab, expand="inline"), path)
+    # This graph never changes, so its properties are stored once beside it.
+    built = stored_graph(spark, path, ns)
+    property_table(built.triples, built.kinds).write.parquet(path + PROPERTIES)
     return path

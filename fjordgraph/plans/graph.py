@@ -137,20 +137,19 @@ def refresh_graph(
 
 
 def ntriples_lines(triples: DataFrame) -> DataFrame:
-    """Distinct N-Triples lines of a triples DataFrame; one column ``line``."""
-    return triples.select(triple_line().alias("line")).distinct()
+    """The N-Triples line of each triple; one column ``line``."""
+    return triples.select(triple_line().alias("line"))
 
 
 def export_ntriples(stations: DataFrame, measurands: DataFrame, out_dir: str, ns: Namespace | None = None) -> str:
     """Write the graph as UTF-8 N-Triples text files in ``out_dir``; returns the folder.
 
-    Triples are mapped to lines before the single de-duplication, so the graph
-    is shuffled once. Each line is a whole statement: any split of the files
-    is valid Turtle.
+    Repeats go before rows become triples, so the graph itself is never
+    shuffled. Each line is a whole statement: any split of the files is valid
+    Turtle.
     """
-    raw = asset_graph(stations, measurands, ns, expand="inline")
-    raw_triples = raw.triples
-    ntriples_lines(raw_triples).write.mode("errorifexists").text(out_dir)
+    graph = asset_graph(stations, measurands, ns, expand="inline")
+    ntriples_lines(graph.triples).write.mode("errorifexists").text(out_dir)
     return out_dir
 
 
