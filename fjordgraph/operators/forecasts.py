@@ -1,9 +1,10 @@
 """Forecast documents landed as JSON text, checked and flattened on the executors.
 
-Each payload is parsed once into a VARIANT. Paths into it tell a missing key
-from a JSON null, so the structural checks below are exact, and one broken
-step rejects its whole document. Accepted documents are exploded into one
-row per step with its position.
+Each payload is parsed once into a VARIANT and its steps are cast once to typed
+structs, in which the blocks stay VARIANT: only that tells a missing key from a
+JSON null, so the structural checks below are exact. One broken step rejects its
+whole document. Accepted documents are exploded into one row per step with its
+position.
 
 A document is rejected, with the first reason that applies, when:
 
@@ -25,7 +26,11 @@ from pyspark.sql import functions as F
 from ..functions.rounding import round_half_even_exact
 
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
-END_MARKER = "end of payload"
+STEP_TYPE = (
+    "struct<time: variant, data: struct<instant: struct<details: struct<air_temperature: double, wind_speed: double>>, "
+    "next_1_hours: variant, next_6_hours: variant>>"
+)
+AMOUNT_TYPE = "struct<precipitation_amount: double>"
 BLOCKS = ("next_1_hours", "next_6_hours")
 REASONS = ("null", "not_json", "no_timeseries", "bad_step", "bad_time")
 
@@ -34,23 +39,14 @@ def _get(v: Column, path: str, target: str) -> Column:
     return F.try_variant_get(v, path, target)
 
 
-def _present(v: Column, path: str) -> Column:
-    """The key exists, whatever its value (JSON null included)."""
-    return _get(v, path, "variant").isNotNull()
+def _is_object(v: Column) -> Column:
+    """The value is a JSON object; a cast to a one-field struct reads only that field."""
+    return _get(v, "$", "struct<probe: variant>").isNotNull()
 
 
-def _is_object(v: Column, path: str) -> Column:
-    """The value at ``path`` is a JSON object.
-
-    Casting to a one-field struct succeeds for any object and reads only that
-    field, whereas a map cast would copy every member.
-    """
-    return _get(v, path, "struct<probe: variant>").isNotNull()
-
-
-def step_time(step: Column) -> Column:
+def step_time(time: Column) -> Column:
     """A step's time as ``timestamp_ntz`` (zone-less UTC), null if not ``yyyy-MM-ddTHH:mm:ssZ``."""
-    text = _get(step, "$.time", "string")
+    text = _get(time, "$", "string")
     ts = F.try_make_timestamp_ntz(
         text.substr(1, 4).cast("int"),
         text.substr(6, 2).cast("int"),
@@ -62,33 +58,37 @@ def step_time(step: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), ts)
 
 
-def bad_step(step: Column) -> Column:
-    time = _get(step, "$.time", "variant")
-    lacks = (
-        time.isNull()
-        | F.is_variant_null(time)
-        | ~_is_object(step, "$.data")
-        | ~_is_object(step, "$.data.instant")
-        | ~_is_object(step, "$.data.instant.details")
-    )
-    for block in BLOCKS:
-        lacks = lacks | (_present(step, f"$.data.{block}") & ~_is_object(step, f"$.data.{block}.details"))
-    return lacks
+def decoded_step(step: Column) -> Column:
+    """The typed fields of a step, and whether it ``lacks`` something that every step has.
 
-
-def bad_time(step: Column) -> Column:
-    return step_time(step).isNull()
+    Precipitation is the 1-hour amount if the step has a 1-hour block, else a sixth of the 6-hour amount.
+    That depends on the block, not on the amount: a 1-hour block with no amount gives null.
+    """
+    details = step["data"]["instant"]["details"]
+    blocks = [step["data"][b] for b in BLOCKS]
+    amounts = [_get(b, "$.details", AMOUNT_TYPE) for b in blocks]
+    lacks = F.coalesce(F.is_variant_null(step["time"]), F.lit(True)) | details.isNull()
+    for block, amount in zip(blocks, amounts):
+        lacks = lacks | (block.isNotNull() & amount.isNull())
+    hour, six = (a["precipitation_amount"] for a in amounts)
+    rain = F.when(blocks[0].isNotNull(), hour).when(six.isNotNull(), round_half_even_exact(six / F.lit(6.0), 1))
+    return F.struct(
+        lacks.alias("lacks"), step_time(step["time"]).alias("timestamp"), details["air_temperature"].alias("temperature"),
+        details["wind_speed"].alias("wind_speed"), rain.alias("precipitation"), blocks[0].isNotNull().alias("has_1h"), blocks[1].isNotNull().alias("has_6h"),
+    )
 
 
 def _parse_one(text: Column) -> Column:
     """The text's single JSON value as VARIANT; null if it is not exactly one.
 
     The parser stops after a first value and ignores what follows. Inside an array that ends with a
-    marker, other text after the value breaks the array, adds an element or moves the marker.
+    marker, other text after the value breaks the array, adds an element or moves the marker. The marker
+    is the text's own digest, so the text can't hold it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f'],"{END_MARKER}"]')))
-    alone = (_get(wrapped, "$[1]", "string") == END_MARKER) & ~_present(wrapped, "$[0][1]")
-    return F.when(alone & ~F.contains(text, F.lit(END_MARKER)), _get(wrapped, "$[0][0]", "variant"))
+    marker = F.md5(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("[["), text, F.lit('],"'), marker, F.lit('"]')))
+    alone = (_get(wrapped, "$[1]", "string") == marker) & _get(wrapped, "$[0][1]", "variant").isNull()
+    return F.when(alone, _get(wrapped, "$[0][0]", "variant"))
 
 
 def _computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
@@ -103,22 +103,23 @@ def _computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``steps`` (array of VARIANT steps) and ``reason`` (null for accepted documents).
+    """Replace ``payload`` by ``steps`` (decoded) and ``reason`` (null for accepted documents).
 
-    Each payload is parsed once; every check and field reads the parsed value.
+    Each payload is parsed and each step decoded once; checks and fields read the decoded values.
     """
     parsed = _computed_once(payloads, _parse_one(F.col("payload")), "_doc")
     d = F.col("_doc")
-    parsed = _computed_once(parsed, _get(d, "$.properties.timeseries", "array<variant>"), "steps")
+    read = F.transform(_get(d, "$.properties.timeseries", f"array<{STEP_TYPE}>"), decoded_step)
+    parsed = _computed_once(parsed, read, "steps")
     s = F.col("steps")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null"))
-        .when(d.isNull() | ~_is_object(d, "$"), F.lit("not_json"))
+        .when(d.isNull() | ~_is_object(d), F.lit("not_json"))
         .when(s.isNull(), F.lit("no_timeseries"))
-        .when(F.exists(s, bad_step), F.lit("bad_step"))
-        .when(F.exists(s, bad_time), F.lit("bad_time"))
+        .when(F.exists(s, lambda x: x["lacks"]), F.lit("bad_step"))
+        .when(F.exists(s, lambda x: x["timestamp"].isNull()), F.lit("bad_time"))
     )
-    return _computed_once(parsed, reason, "reason").drop("_doc")
+    return _computed_once(parsed, reason, "reason").drop("_doc", "payload")
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
@@ -126,37 +127,14 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("station_id", "fetched_at", "reason")
 
 
-def hourly_precipitation(step: Column) -> Column:
-    """The 1-hour amount if the step has a 1-hour block; else the 6-hour amount / 6 rounded; else null.
-
-    The fallback depends on the block, not on the amount: a 1-hour block with
-    no amount gives null even when a 6-hour amount exists.
-    """
-    p1 = _get(step, "$.data.next_1_hours.details.precipitation_amount", "double")
-    p6 = _get(step, "$.data.next_6_hours.details.precipitation_amount", "double")
-    return (
-        F.when(_present(step, "$.data.next_1_hours"), p1)
-        .when(_present(step, "$.data.next_6_hours"), round_half_even_exact(p6 / F.lit(6.0), 1))
-        .otherwise(F.lit(None).cast("double"))
-    )
+STEP_COLUMNS = ("timestamp", "temperature", "wind_speed", "precipitation", "has_1h", "has_6h")
 
 
 def forecast_steps(parsed: DataFrame) -> DataFrame:
     """One row per step of each accepted document, steps without temperature included."""
     accepted = parsed.where(F.col("reason").isNull())
     exploded = accepted.select("station_id", "fetched_at", F.posexplode("steps").alias("step", "_s"))
-    s = F.col("_s")
-    return exploded.select(
-        "station_id",
-        "fetched_at",
-        F.col("step").cast("int").alias("step"),
-        step_time(s).alias("timestamp"),
-        _get(s, "$.data.instant.details.air_temperature", "double").alias("temperature"),
-        _get(s, "$.data.instant.details.wind_speed", "double").alias("wind_speed"),
-        hourly_precipitation(s).alias("precipitation"),
-        _present(s, "$.data.next_1_hours").alias("has_1h"),
-        _present(s, "$.data.next_6_hours").alias("has_6h"),
-    )
+    return exploded.select("station_id", "fetched_at", F.col("step").cast("int").alias("step"), *(F.col(f"_s.{c}").alias(c) for c in STEP_COLUMNS))
 
 
 MEASUREMENT_COLUMNS = ("station_id", "timestamp", "temperature", "wind_speed", "precipitation")
@@ -167,6 +145,20 @@ def measurement_rows(steps: DataFrame) -> DataFrame:
     return steps.where(F.col("temperature").isNotNull()).select(*MEASUREMENT_COLUMNS)
 
 
+def ingest_outcomes(parsed: DataFrame, *more: str) -> DataFrame:
+    """Measurement rows and rejected documents in one table, told apart by ``rejected``.
+
+    A measurement row has ``fetched_at`` and the measurement columns, a rejected document ``station_id``,
+    ``fetched_at`` and ``reason``; both keep the columns ``more``. Other columns are null.
+    """
+    kept = F.filter("steps", lambda s: s["temperature"].isNotNull())
+    # A rejected document is one row with an empty step.
+    steps = F.when(F.col("reason").isNull(), kept).otherwise(F.array(F.lit(None).cast(dict(parsed.dtypes)["steps"].removeprefix("array<").removesuffix(">"))))
+    rows = parsed.select("station_id", "fetched_at", "reason", *more, F.explode(steps).alias("_s"))
+    values = [F.col(f"_s.{c}").alias(c) for c in MEASUREMENT_COLUMNS[1:]]
+    return rows.select("station_id", *values, "fetched_at", "reason", *more, F.col("reason").isNotNull().alias("rejected"))
+
+
 def newest_rows(rows: DataFrame) -> DataFrame:
     """One row per ``(station_id, timestamp)``: the one from the newest fetch.
 

@@ -9,16 +9,18 @@ from pyspark.sql import types as T
 from ..functions.rounding import format_fixed
 from ..operators.forecasts import (
     LATEST_COLUMNS,
+    MEASUREMENT_COLUMNS,
     forecast_errors,
     forecast_steps as steps_of,
+    ingest_outcomes,
     measured_temperatures,
-    measurement_rows,
     merge_newest,
     parse_payloads,
     quarantined,
     temperature_forecasts,
 )
 from ..sources import tables
+from ..sources.documents import read_forecast_files
 from ..sources.snapshots import PartitionedSnapshots, SnapshotTable
 from ..sources.store import path_exists, run_dir
 
@@ -52,27 +54,45 @@ def add_to_quarantine(parsed: DataFrame, quarantine_dir: str) -> None:
     rejected.write.mode("append").parquet(quarantine_dir)
 
 
-def ingest(spark: SparkSession, payloads: DataFrame, table_dir: str, quarantine_dir: str) -> int:
-    """Check and flatten ``payloads``; replace the measurement table with their rows.
+def ingest_table(spark: SparkSession, table_dir: str, more: str = "") -> SnapshotTable:
+    """Snapshots of measurement rows and rejected documents, in folders of their own; see ``ingest_outcomes``."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LATEST_SCHEMA)
+    return SnapshotTable(spark, table_dir, f"{schema}, reason string, {more}rejected boolean")
 
-    The payloads are parsed once and cached for the two writes. The table gets
-    a new complete snapshot, and rejected documents are written to the
-    quarantine folder. Returns the snapshot number.
+
+def ingest(spark: SparkSession, payloads: DataFrame, table_dir: str, more: tuple[str, ...] = ()) -> SnapshotTable:
+    """Check and flatten ``payloads`` and replace the table at ``table_dir`` by their rows; returns the table.
+
+    One pass parses the documents and writes measurement rows and rejected documents, which also keep the
+    string columns ``more``.
     """
-    parsed = parse_payloads(payloads).persist()
-    try:
-        add_to_quarantine(parsed, quarantine_dir)
-        table = SnapshotTable(spark, table_dir, tables.MEASUREMENTS_SCHEMA)
-        return table.write(measurement_rows(steps_of(parsed)))
-    finally:
-        parsed.unpersist()
+    table = ingest_table(spark, table_dir, "".join(f"{c} string, " for c in more))
+    table.write(ingest_outcomes(parse_payloads(payloads), *more), partition_by="rejected")
+    return table
+
+
+def ingested_measurements(table: SnapshotTable) -> DataFrame:
+    """The measurement rows of the newest snapshot, with ``fetched_at``."""
+    return table.read_or_empty().where("NOT rejected").select(*LATEST_COLUMNS)
+
+
+def ingest_rejections(table: SnapshotTable, *more: str) -> DataFrame:
+    """The documents that the newest ingest set aside, with the reason, to be fetched again."""
+    return table.read_or_empty().where("rejected").select("station_id", "fetched_at", "reason", *more)
 
 
 def ingest_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed forecast documents to the typed wide measurement table, one row per step with a temperature."""
-    out = run_dir(spark, "ingest_forecasts")
-    ingest(spark, tables.forecast_payloads(spark, base_dir), f"{out}/measurements", f"{out}/quarantine")
-    return SnapshotTable(spark, f"{out}/measurements", tables.MEASUREMENTS_SCHEMA).read()
+    table = ingest(spark, tables.forecast_payloads(spark, base_dir), run_dir(spark, "ingest_forecasts"))
+    return ingested_measurements(table).select(*MEASUREMENT_COLUMNS)
+
+
+def ingest_forecast_files(spark: SparkSession, files_dir: str, table_dir: str) -> SnapshotTable:
+    """Downloaded forecast files straight into the measurement table at ``table_dir``.
+
+    A rejected file is set aside with its ``path``.
+    """
+    return ingest(spark, read_forecast_files(spark, files_dir), table_dir, ("path",))
 
 
 def newest_table(spark: SparkSession, table_dir: str) -> PartitionedSnapshots:

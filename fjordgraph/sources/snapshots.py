@@ -64,13 +64,14 @@ class SnapshotTable:
             raise ValueError(f"table {self.path} has no snapshot and no schema")
         return self.spark.createDataFrame([], self.schema)
 
-    def write(self, df: DataFrame, number: int | None = None) -> int:
-        """Write ``df`` as a new snapshot; returns its number."""
+    def write(self, df: DataFrame, number: int | None = None, partition_by: str | None = None) -> int:
+        """Write ``df`` as a new snapshot, in a folder for each value of ``partition_by``; returns its number."""
         if number is None:
             latest = self.latest_version()
             number = 1 if latest is None else latest + 1
         target = f"{self.path}/v{number:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
         return number
 
 

@@ -9,11 +9,11 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 JOBS = [
     federated.federated_station_stats, federated.federated_filtered_avg, federated.federated_stats_window,
     federated.selected_sensor_points, federated.federated_stats_all_measurands,
-    federated.federated_stats_by_station_type, federated.sensor_coverage, series.series_points, series.data_point_triples,
+    federated.federated_stats_by_station_type, federated.sensor_coverage, federated.sensor_outages, series.series_points, series.data_point_triples,
     series.series_coverage, series.unmatched_series_points, graph.series_links, graph.sensor_overview,
     graph.coastal_stations_by_latitude, graph.graph_size, graph.graph_predicate_counts,
     graph.rejected_station_rows, graph.stations_from_graph, ingest.forecast_steps,
-    ingest.quarantine_forecast_documents, ingest.forecast_request_table, profile.load_report,
+    ingest.quarantine_forecast_documents, ingest.forecast_request_table, ingest.forecast_accuracy, graph.graph_conformance, profile.load_report,
     profile.warmest_stations, profile.station_temperature_profile, profile.first_station_points,
     profile.points_per_station, profile.distinct_measurements,
 ]
@@ -51,10 +51,24 @@ def test_flagship_reads_two_measurement_columns_and_aggregates_before_joining(sp
     assert text.count("HashAggregate") >= 4
 
 
-def test_patterns_read_only_their_predicate_partition(spark, sf0001):
+def test_patterns_read_only_what_they_name(spark, sf0001):
     text = plan(spark, graph.sensor_overview(spark, sf0001))
     assert "PartitionFilters: [isnotnull(p#" in text
-    assert "= http://wx.example/elevation)]" in text
+    assert "= http://www.w3.org/2000/01/rdf-schema#label)]" in text
+    # all patterns about a station are one scan of the property table, with just their columns
+    (stations,) = [b for b in text.split("\n\n") if "Scan parquet" in b and "http://wx.example/elevation:bigint" in b]
+    assert "http://wx.example/hasSensor" in stations and "latitude" not in stations
+
+
+def test_flagship_scans_the_graph_at_most_five_times(spark, sf0001):
+    text = plan(spark, federated.federated_station_stats(spark, sf0001))
+    scans = [b for b in text.split("\n\n") if "Scan parquet" in b]
+    assert len(scans) - len(_scan_blocks(text, "measurements")) <= 5
+
+
+@pytest.mark.parametrize("job", [series.data_point_triples, federated.selected_sensor_points])
+def test_points_are_read_and_joined_once(spark, sf0001, job):
+    assert len(_scan_blocks(plan(spark, job(spark, sf0001)), "measurements")) == 1
 
 
 def test_one_station_filter_reaches_the_scan_and_top_k_is_planned(spark, sf0001):
