@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 import xxhash
 
+from fjordgraph.llm import tool_calls
 from fjordgraph.llm.quality import fit_quality
+from fjordgraph.llm.tables import stored
 from fjordgraph.llm.tool_calls import link_tool_calls, schema_errors
 from fjordgraph.llm.toxicity import TellingWords, fit_toxicity, possible, words
 
@@ -91,6 +93,37 @@ def test_calls_meet_their_results_in_order(spark):
     assert found[2, "x", None]["status"] == "no_call"
 
 
+CALLS = "conv_id long, turn long, text string, calls array<struct<id:string,name:string,arguments:string>>, call_id string"
+
+
+@pytest.mark.parametrize("arguments, parameters, errors", [
+    ('{"a": 1e999}', "{}", ["arguments are not JSON"]), ('{"a": NaN}', "{}", ["arguments are not JSON"]),
+    (r'{"a": "\ud800"}', "{}", ["arguments are not JSON"]), ('{"a": %s}' % ("[" * 3000 + "]" * 3000), "{}", ["arguments are not JSON"]),
+    ('{"a": null}', '{"properties": {"a": {"type": ["string", "null"]}}}', []), ('{"a": 1}', '{"properties": {"a": {"type": ["string", "null"]}}}', ["$.a: not of type string or null"]),
+    ("{}", '{"type": "thing"}', ["the tool's schema can't be used"]), ('{"a": 1}', '{"properties": {"a": true}}', []), ("{}", "{broken", ["the tool's schema can't be used"]),
+    ('{"a": 1}', '{"properties": {"a": false}}', ["$.a: not allowed"]), ('{"a": 1}', '{"properties": 3}', ["the tool's schema can't be used"]), (None, "{}", []),
+])
+def test_any_argument_and_schema_gives_a_status(spark, arguments, parameters, errors):
+    turns = spark.createDataFrame([(1, 1, "say", [("x", "t", arguments)], None), (1, 2, "done", None, "x")], CALLS)
+    (row,) = link_tool_calls(turns, spark.createDataFrame([("t", parameters), ("t", parameters + " ")], "name string, parameters string")).collect()
+    assert (row["status"], row["errors"]) == ("invalid" if errors else "linked", errors) and json.loads(row["record"])["id"] == "x"
+
+
+def test_long_chains_are_ordered_in_few_passes(spark, monkeypatch):
+    # made-up calls: each uses the one after it and, in every third case, the one after that
+    passes = []
+    monkeypatch.setattr(tool_calls, "stored", lambda df, name: passes.append(name) or stored(df, name))
+    uses = lambda i: [{"$result": str(k)} for k in ([i + 1, i + 2] if i % 3 == 0 else [i + 1])]
+    turns = [(1, i, "say", [(str(i), "add", json.dumps({"a": uses(i)}))], None) for i in range(300)]
+    found = link_tool_calls(spark.createDataFrame(turns, CALLS), spark.createDataFrame(TOOLS, "name string, parameters string")).collect()
+    assert {int(r["call_id"]): r["step"] for r in found} == {i: 299 - i for i in range(300)} and len(passes) < 25
+
+
+def test_no_calls_and_no_tools(spark):
+    none = spark.createDataFrame([], CALLS)
+    assert link_tool_calls(none, spark.createDataFrame([], "name string, parameters string")).count() == 0
+
+
 def test_schema_errors_name_the_place():
     schema = {"type": "object", "additionalProperties": False, "properties": {"n": {"type": "array", "items": {"type": "number", "maximum": 3}}}}
     assert schema_errors({"n": [1, 9, "x"], "m": 0}, schema) == ["$.m: unknown", "$.n[1]: out of bounds", "$.n[2]: not of type number"]
