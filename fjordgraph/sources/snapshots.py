@@ -136,7 +136,9 @@ class PartitionedSnapshots:
     needs only the partitions the batch reaches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema, partition):
+    def __init__(self, spark: SparkSession, path: str, schema, partition, sort_by: tuple[str, ...] = ()):
+        """``sort_by``: columns that order the rows of a partition over its files; the first one also gets a Bloom filter."""
+        self.sort_by = sort_by
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -188,4 +190,9 @@ class PartitionedSnapshots:
         if only is not None:
             blank = self.spark.createDataFrame([(part,) for part in only], f"{_PART} string")
             rows = rows.where(F.col(_PART).isin(only)).unionByName(blank, allowMissingColumns=True)
-        rows.write.mode("errorifexists").partitionBy(_PART).parquet(target)
+        options = {}
+        if self.sort_by:
+            order = [_PART, *self.sort_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            options[f"parquet.bloom.filter.enabled#{self.sort_by[0]}"] = "true"
+        rows.write.options(**options).mode("errorifexists").partitionBy(_PART).parquet(target)
