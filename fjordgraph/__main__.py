@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import federated, graph, ingest, profile, series
+from .plans import correction, federated, graph, ingest, outages, profile, series
 
 JOBS = {
     "federated_station_stats": federated.federated_station_stats,
@@ -37,6 +37,8 @@ JOBS = {
     "graph_predicate_counts": graph.graph_predicate_counts,
     "rejected_station_rows": graph.rejected_station_rows,
     "stations_from_graph": graph.stations_from_graph,
+    "fill_temperature_outages": outages.fill_temperature_outages,
+    "correct_forecasts": correction.correct_forecasts,
     "ingest_forecasts": ingest.ingest_forecasts,
     "quarantine_forecast_documents": ingest.quarantine_forecast_documents,
     "forecast_steps": ingest.forecast_steps,

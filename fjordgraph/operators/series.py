@@ -19,20 +19,20 @@ from ..vocabulary import SENSOR_INFIX, Namespace
 from .templates import union_all
 
 
-def salted_join(small: DataFrame, big: DataFrame, key: str, salt_from: list[str], salt: int | None = None) -> DataFrame:
-    """Inner join on ``key`` that splits each key's rows of ``big`` over ``salt`` tasks, by default all shuffle partitions.
+def salted_join(small: DataFrame, big: DataFrame, key: str, salt_from: list[str], salt: int | None = None, how: str = "inner") -> DataFrame:
+    """Join on ``key`` that splits each key's rows of ``big`` over ``salt`` tasks, by default all shuffle partitions.
 
     ``big`` rows get a salt from a hash of ``salt_from`` columns; ``small`` rows
     are repeated once per salt value. The small side is the per-sensor
     bindings, so the repetition is cheap, while a hot station's measurement
-    rows no longer meet in one task.
+    rows no longer meet in one task. ``how`` is ``inner``, or ``right`` to keep every row of ``big``.
     """
     salt = salt or int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if salt <= 1:
-        return small.join(big, key, "inner")
+        return small.join(big, key, how)
     big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(salt)))
     small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
-    return small.join(big, [key, "_salt"], "inner").drop("_salt")
+    return small.join(big, [key, "_salt"], how).drop("_salt")
 
 
 def key_from_series_id(series_id: Column, suffix: str) -> Column:
