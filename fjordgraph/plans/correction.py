@@ -57,15 +57,18 @@ def corrected_forecasts(past: DataFrame, new: DataFrame, measured: DataFrame, st
 
     Forecasts have ``station_id, fetched_at, timestamp, temperature``. Unknown stations and missing attributes count
     as average places. If no past forecast meets a measured value, forecasts stay as they are. Repeated
-    rows of ``stations`` change nothing. Pairs of forecast and measured value are kept in the new folder ``work_dir``.
+    rows of ``stations`` change nothing. Pairs of forecast and measured value, and the new forecasts, are kept in the
+    new folder ``work_dir``, so documents are parsed once.
     """
     spark = new.sparkSession
-    past.join(measured, ["station_id", "timestamp"]).write.parquet(work_dir)
-    pairs = spark.read.parquet(work_dir)
+    past.join(measured, ["station_id", "timestamp"]).write.parquet(f"{work_dir}/pairs")
+    pairs = spark.read.parquet(f"{work_dir}/pairs")
     known = pairs.count()
     temperature = F.col("temperature")
     if not known:
         return new.withColumn("corrected", temperature)
+    new.write.parquet(f"{work_dir}/new")
+    new = spark.read.parquet(f"{work_dir}/new")
     places, features = place_features(stations)
     usual = usual_temperature(measured, places, features)
 

@@ -1,9 +1,14 @@
 """A station holding a large share of all rows: salted joins split it, aggregates combine it before the shuffle."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from fjordgraph.operators.series import salted, salted_join
 from fjordgraph.plans import federated
+from fjordgraph.plans.correction import corrected_forecasts
+from fjordgraph.sources.tables import STATIONS_SCHEMA
 
 from .conftest import assert_same_bag, spark_rows
 
@@ -78,3 +83,28 @@ def test_large_graphs_are_matched_by_the_same_plan_and_keep_results(spark, sf001
     assert plan.count("Relation [") <= 14
     assert_same_bag(rows, small)
     assert_same_bag(overview, small_overview)
+
+
+EVEN = [f"S{i:02}" for i in range(40)]
+START = datetime(2026, 3, 1)
+
+
+def test_only_hot_keys_are_repeated_for_a_salted_join(spark):
+    small = spark.createDataFrame([(k, k.lower()) for k in EVEN], "k string, name string")
+    big = spark.createDataFrame([(k, i) for k in EVEN for i in range(300 if k == "S07" else 3)], "k string, i int")
+    left, right = salted(small, big, "k", ["i"], 8)
+    repeated = {r["k"]: r["count"] for r in left.groupBy("k").count().collect()}
+    assert repeated.pop("S07") > 4 and set(repeated.values()) == {1}
+    assert right.where("k = 'S07'").select("_salt").distinct().count() > 4
+    unknown = big.union(spark.createDataFrame([(None, 1), ("other", 2)], big.schema))
+    assert_same_bag(spark_rows(salted_join(small, unknown, "k", ["i"], 8, "right")), spark_rows(small.join(unknown, "k", "right")))
+
+
+def test_stations_with_even_shares_are_not_repeated_to_correct_forecasts(spark, tmp_path):
+    # invented forecasts, all one degree too warm
+    times = [START + timedelta(hours=h) for h in range(5)]
+    forecasts = spark.createDataFrame([(k, START, t, 3.0) for k in EVEN for t in times], "station_id string, fetched_at timestamp_ntz, timestamp timestamp_ntz, temperature double")
+    measured = forecasts.select("station_id", "timestamp", F.lit(2.0).alias("measured"))
+    stations = spark.createDataFrame([(k, k, "By", 60.0 + i / 10, 5.0, "coastal", i, 1990) for i, k in enumerate(EVEN)], STATIONS_SCHEMA)
+    found = corrected_forecasts(forecasts, forecasts, measured, stations, str(tmp_path / "work"))
+    assert "_salt" not in found._jdf.queryExecution().toString() and found.count() == len(EVEN) * 5
