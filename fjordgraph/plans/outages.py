@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.forecasts import measured_temperatures
-from ..operators.series import salted_join
 from ..sources import tables
 from ..sources.store import run_dir
 
@@ -77,7 +76,8 @@ def filled_outages(measurements: DataFrame, stations: DataFrame, work_dir: str,
     new folder ``work_dir``, so a lost executor costs one search at most.
     """
     spark = measurements.sparkSession
-    salted_join(station_points(stations), hourly_temperatures(measurements), "station_id", ["hour"]).write.parquet(f"{work_dir}/hourly")
+    # A station has one row an hour here, however many measurements it has.
+    station_points(stations).join(hourly_temperatures(measurements), "station_id").write.parquet(f"{work_dir}/hourly")
     hourly = spark.read.parquet(f"{work_dir}/hourly")
     missing, found = missing_hours(hourly), []
     for number, share in enumerate(SEARCHES):

@@ -3,12 +3,14 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fjordgraph.operators.series import salted, salted_join
 from fjordgraph.plans import federated
 from fjordgraph.plans.correction import corrected_forecasts
-from fjordgraph.sources.tables import STATIONS_SCHEMA
+from fjordgraph.plans.outages import filled_outages
+from fjordgraph.sources.tables import MEASUREMENTS_SCHEMA, STATIONS_SCHEMA
 
 from .conftest import assert_same_bag, spark_rows
 
@@ -108,3 +110,12 @@ def test_stations_with_even_shares_are_not_repeated_to_correct_forecasts(spark,
     stations = spark.createDataFrame([(k, k, "By", 60.0 + i / 10, 5.0, "coastal", i, 1990) for i, k in enumerate(EVEN)], STATIONS_SCHEMA)
     found = corrected_forecasts(forecasts, forecasts, measured, stations, str(tmp_path / "work"))
     assert "_salt" not in found._jdf.queryExecution().toString() and found.count() == len(EVEN) * 5
+
+
+def test_stations_are_not_repeated_to_store_hourly_values(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (plans.append(self._df._jdf.queryExecution().toString()), write(self, *a, **b)))
+    stations = spark.createDataFrame([("A", "A", "By", 60.0, 5.0, "coastal", 1, 1990)], STATIONS_SCHEMA)
+    rows = spark.createDataFrame([("A", START + timedelta(hours=h), 1.0, None, None) for h in (0, 2)], MEASUREMENTS_SCHEMA)
+    assert filled_outages(rows, stations, str(tmp_path / "work")).count() == 1
+    assert plans and "_salt" not in plans[0]
