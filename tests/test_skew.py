@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from fjordgraph.operators.series import salted, salted_join
+from fjordgraph.operators.series import SeriesTable, data_point_triples, salted, salted_join
 from fjordgraph.plans import federated
 from fjordgraph.plans.correction import corrected_forecasts
 from fjordgraph.plans.outages import filled_outages
@@ -119,3 +119,10 @@ def test_stations_are_not_repeated_to_store_hourly_values(spark, tmp_path, monke
     rows = spark.createDataFrame([("A", START + timedelta(hours=h), 1.0, None, None) for h in (0, 2)], MEASUREMENTS_SCHEMA)
     assert filled_outages(rows, stations, str(tmp_path / "work")).count() == 1
     assert plans and "_salt" not in plans[0]
+
+
+def test_stations_with_even_shares_are_not_repeated_for_data_points(spark):
+    links = spark.createDataFrame([(f"urn:{k}", f"{k}_sensor_temperature", "temperature") for k in EVEN], "series string, external_id string, resource string")
+    rows = spark.createDataFrame([(k, START + timedelta(hours=h), 1.0) for k in EVEN for h in range(3)], "station_id string, timestamp timestamp_ntz, temperature double")
+    triples = data_point_triples(links, SeriesTable(rows, ("temperature",)), F.concat("station_id", F.col("timestamp").cast("string")))
+    assert "_salt" not in triples._jdf.queryExecution().toString() and triples.count() == 3 * len(EVEN) * 3
