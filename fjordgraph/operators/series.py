@@ -20,6 +20,18 @@ from ..vocabulary import SENSOR_INFIX, Namespace
 from .templates import union_all
 
 
+ROWS_PER_TASK = 200_000
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to so many tasks that each gets about ``ROWS_PER_TASK``, however well they compress.
+
+    The rows are counted first, so give them as stored.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def salted(small: DataFrame, big: DataFrame, key: str, salt_from: list[str], salt: int) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join on ``key`` with a ``_salt`` that splits the hot keys of ``big``; unchanged if it has none.
 

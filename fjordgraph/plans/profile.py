@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rounding import round_tenths_half_away
+from ..operators.series import spread
 from ..sources import tables
 
 
@@ -93,8 +94,12 @@ def points_per_station(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The measurement table without exact repeated rows (nulls equal to nulls)."""
-    return tables.measurements(spark, base_dir).distinct()
+    """The measurement table without exact repeated rows (nulls equal to nulls).
+
+    Few rows repeat, so they are dealt out before they are compared, not held by the tasks that read them.
+    """
+    rows = tables.measurements(spark, base_dir)
+    return spread(rows, *rows.columns).distinct()
 
 
 LOAD_REPORT_SQL = """

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from fjordgraph.operators import series
 from fjordgraph.operators.series import SeriesTable, data_point_triples, salted, salted_join
-from fjordgraph.plans import federated
+from fjordgraph.plans import federated, profile
 from fjordgraph.plans.correction import corrected_forecasts
 from fjordgraph.plans.outages import filled_outages
+from fjordgraph.sources import tables
 from fjordgraph.sources.tables import MEASUREMENTS_SCHEMA, STATIONS_SCHEMA
 
 from .conftest import assert_same_bag, spark_rows
@@ -126,3 +128,11 @@ def test_stations_with_even_shares_are_not_repeated_for_data_points(spark):
     rows = spark.createDataFrame([(k, START + timedelta(hours=h), 1.0) for k in EVEN for h in range(3)], "station_id string, timestamp timestamp_ntz, temperature double")
     triples = data_point_triples(links, SeriesTable(rows, ("temperature",)), F.concat("station_id", F.col("timestamp").cast("string")))
     assert "_salt" not in triples._jdf.queryExecution().toString() and triples.count() == 3 * len(EVEN) * 3
+
+
+def test_distinct_rows_are_dealt_out_before_they_are_compared(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
+    found = profile.distinct_measurements(spark, sf0001)
+    wanted = tables.measurements(spark, sf0001)
+    assert found.rdd.getNumPartitions() >= wanted.count() / 100
+    assert_same_bag(spark_rows(found), spark_rows(wanted.groupBy(*wanted.columns).count().drop("count")))
