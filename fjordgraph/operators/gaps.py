@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .series import SeriesTable
+from .series import SeriesTable, spread
 
 
 def _later_than(start: Column, end: Column, longest: timedelta) -> Column:
@@ -33,7 +33,7 @@ def series_gaps(st: SeriesTable, longest: timedelta, resources=None) -> DataFram
         *(F.col(r).isNotNull().alias(h) for r, h in zip(resources, has)),
     )
     # Everything up to the edges of the days needs this one shuffle.
-    times = rows.where(F.greatest(*has) if len(has) > 1 else F.col(has[0])).repartition(*day).groupBy(*day, "ts").agg(
+    times = spread(rows.where(F.greatest(*has) if len(has) > 1 else F.col(has[0])), *day).groupBy(*day, "ts").agg(
         *(F.max(h).alias(h) for h in has)
     )
     before = Window.partitionBy(*day).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.gaps import series_gaps
 from ..operators.match import Var, match
-from ..operators.series import Bounds, attach_series, salted_join, series_partials, series_stats
+from ..operators.series import Bounds, attach_series, series_partials, series_stats
 from ..operators.templates import Iri
 from ..vocabulary import RDF_TYPE, RDFS_LABEL, Namespace
 from .context import WeatherContext, load_context
@@ -207,7 +207,8 @@ def sensor_outages(
     found = series_gaps(series, longest)
     gaps = found.select(F.concat("key", series.series_suffix("resource")).alias("external_id"), "last_ts", "next_ts")
     sensors = match(ctx.graph, pats).select("sensor", "name", "muni_name", "external_id")
-    return salted_join(sensors, gaps, "external_id", ["last_ts"]).select("sensor", "name", "muni_name", "last_ts", "next_ts")
+    # Gaps are longer than ``longest``, so even a sensor with very many points has few.
+    return sensors.join(gaps, "external_id").select("sensor", "name", "muni_name", "last_ts", "next_ts")
 
 
 def federated_stats_by_station_type(spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fjordgraph.operators import series
+from fjordgraph.operators.gaps import series_gaps
 from fjordgraph.operators.series import SeriesTable, data_point_triples, salted, salted_join
 from fjordgraph.plans import federated, profile
 from fjordgraph.plans.correction import corrected_forecasts
@@ -136,3 +137,11 @@ def test_distinct_rows_are_dealt_out_before_they_are_compared(spark, sf0001, mon
     wanted = tables.measurements(spark, sf0001)
     assert found.rdd.getNumPartitions() >= wanted.count() / 100
     assert_same_bag(spark_rows(found), spark_rows(wanted.groupBy(*wanted.columns).count().drop("count")))
+
+
+def test_gaps_are_searched_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 3)
+    rows = spark.createDataFrame([(k, START + timedelta(hours=h), 1.0) for k in EVEN for h in (0, 1, 5)], "station_id string, timestamp timestamp_ntz, temperature double")
+    found = series_gaps(SeriesTable(rows, ("temperature",)), timedelta(hours=1))
+    assert f", {len(EVEN)})" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.key, r.next_ts - r.last_ts) for r in found.collect()} == {(k, timedelta(hours=4)) for k in EVEN}
