@@ -60,6 +60,14 @@ def store_graph(graph: Graph, path: str) -> None:
     graph.triples.select(*TRIPLE_COLUMNS).write.mode("errorifexists").partitionBy("p").parquet(path)
 
 
+def build_stored_graph(stations: DataFrame, measurands: DataFrame, ns: Namespace, vocab: tuple[Measurand, ...], path: str) -> Graph:
+    """Build the graph of a register and lookup in the new folder ``path``, with its property table beside it."""
+    store_graph(asset_graph(stations, measurands, ns, vocab, expand="inline"), path)
+    built = stored_graph(stations.sparkSession, path, ns)
+    property_table(built.triples, built.kinds).write.parquet(path + PROPERTIES)
+    return stored_graph(stations.sparkSession, path, ns)
+
+
 def load_context(
     spark: SparkSession, base_dir: str, ns: Namespace | None = None, graph_path: str | None = None
 ) -> WeatherContext:
@@ -101,8 +109,6 @@ def materialized_graph(spark: SparkSession, base_dir: str, ns: Namespace, statio
     if found:
         return found
     path = f"{parent}/{uuid.uuid4().hex[:16]}/graph"
-    store_graph(asset_graph(stations, measurands, ns, vocab, expand="inline"), path)
     # This graph never changes, so its properties are stored once beside it.
-    built = stored_graph(spark, path, ns)
-    property_table(built.triples, built.kinds).write.parquet(path + PROPERTIES)
+    build_stored_graph(stations, measurands, ns, vocab, path)
     return path
