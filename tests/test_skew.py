@@ -131,6 +131,14 @@ def test_stations_with_even_shares_are_not_repeated_for_data_points(spark):
     assert "_salt" not in triples._jdf.queryExecution().toString() and triples.count() == 3 * len(EVEN) * 3
 
 
+def test_the_links_of_all_stations_are_not_gathered_on_the_driver(spark):
+    links = spark.createDataFrame([(f"urn:{k}", f"{k}_sensor_temperature", "temperature") for k in EVEN], "series string, external_id string, resource string")
+    rows = spark.createDataFrame([(k, START, 1.0) for k in EVEN], "station_id string, timestamp timestamp_ntz, temperature double")
+    triples = data_point_triples(links, SeriesTable(rows, ("temperature",)), F.col("station_id"))
+    assert triples.count() == 3 * len(EVEN)
+    assert "Broadcast" not in triples._jdf.queryExecution().executedPlan().toString()
+
+
 def test_distinct_rows_are_dealt_out_before_they_are_compared(spark, sf0001, monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
     found = profile.distinct_measurements(spark, sf0001)
