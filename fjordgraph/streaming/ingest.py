@@ -2,7 +2,8 @@
 
 Landed payload files are read as a stream and checked and flattened exactly
 as in the batch job. Each micro-batch is parsed once and cached for its two
-outputs. Appends go to batch logs and the newest-forecast table to numbered
+outputs as flat measurement rows, which take far less work to keep and to read
+again than nested documents. Appends go to batch logs and the newest-forecast table to numbered
 snapshots, both keyed by the batch id, so a batch replayed after a stop is
 skipped instead of written twice.
 """
@@ -16,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.forecasts import (
     LATEST_COLUMNS,
+    MEASUREMENT_COLUMNS,
     forecast_steps,
-    measurement_rows,
+    ingest_outcomes,
     parse_payloads,
     quarantined,
 )
@@ -63,12 +65,12 @@ def start_ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id) and quarantine.has_batch(batch_id):
             return
-        parsed = parse_payloads(batch).persist()
+        outcomes = ingest_outcomes(parse_payloads(batch)).persist()
         try:
-            quarantine.write(quarantined(parsed), batch_id)
-            table.write(measurement_rows(forecast_steps(parsed)), batch_id)
+            quarantine.write(quarantined(outcomes), batch_id)
+            table.write(outcomes.where("NOT rejected").select(*MEASUREMENT_COLUMNS), batch_id)
         finally:
-            parsed.unpersist()
+            outcomes.unpersist()
 
     return _start(_payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now)
 

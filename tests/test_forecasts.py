@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fjordgraph.operators.forecasts import forecast_steps, measurement_rows, merge_newest, newest_rows, parse_payloads
 from fjordgraph.plans import ingest
 from fjordgraph.sources.tables import FORECAST_PAYLOADS_SCHEMA
+from fjordgraph.streaming.ingest import start_ingest_stream
 
 from .conftest import assert_same_bag
 
@@ -261,3 +262,20 @@ def test_random_documents_read_as_plain_python_reads_them(spark, payloads):
     assert got_reasons == exp_reasons
     got_rows = [tuple(r) for r in measurement_rows(forecast_steps(parse_payloads(frame))).drop("precipitation").collect()]
     assert_same_bag(got_rows, exp_rows)
+
+
+@pytest.mark.parametrize("start", [start_ingest_stream])
+def test_streams_keep_flat_rows_between_their_outputs(spark, tmp_path, monkeypatch, start):
+    # an invented forecast of one step, and a broken one
+    step = '{"time": "2026-03-01T00:00:00Z", "data": {"instant": {"details": {"air_temperature": 1.5}}}}'
+    rows = [("A", datetime(2026, 3, 1), f'{{"properties": {{"timeseries": [{step}]}}}}'), ("B", datetime(2026, 3, 1), "{")]
+    spark.createDataFrame(rows, FORECAST_PAYLOADS_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *a: (kept.append(dict(self.dtypes)), persist(self, *a))[1])
+    start(spark, *(str(tmp_path / d) for d in ("landing", "table", "quarantine", "checkpoint"))).awaitTermination()
+    assert kept and not any(kind.startswith("array") for columns in kept for kind in columns.values())
+    quarantine = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "quarantine"))
+    assert [(r.station_id, r.reason) for r in quarantine.collect()] == [("B", "not_json")]
+    table = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "table"))
+    assert [(r.station_id, r.temperature) for r in table.collect()] == [("A", 1.5)]
