@@ -11,14 +11,12 @@ skipped instead of written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.forecasts import (
     LATEST_COLUMNS,
     MEASUREMENT_COLUMNS,
-    forecast_steps,
     ingest_outcomes,
     parse_payloads,
     quarantined,
@@ -94,15 +92,14 @@ def start_upsert_stream(
         done = latest is not None and latest >= number
         if done and quarantine.has_batch(batch_id):
             return
-        parsed = parse_payloads(batch).persist()
+        outcomes = ingest_outcomes(parse_payloads(batch)).persist()
         try:
-            quarantine.write(quarantined(parsed), batch_id)
+            quarantine.write(quarantined(outcomes), batch_id)
             if done:
                 return
-            steps = forecast_steps(parsed).where(F.col("temperature").isNotNull()).select(*LATEST_COLUMNS)
-            merge_into_newest(table, steps, number)
+            merge_into_newest(table, outcomes.where("NOT rejected").select(*LATEST_COLUMNS), number)
         finally:
-            parsed.unpersist()
+            outcomes.unpersist()
 
     return _start(_payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now)
 

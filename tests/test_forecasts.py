@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fjordgraph.operators.forecasts import forecast_steps, measurement_rows, merge_newest, newest_rows, parse_payloads
 from fjordgraph.plans import ingest
 from fjordgraph.sources.tables import FORECAST_PAYLOADS_SCHEMA
-from fjordgraph.streaming.ingest import start_ingest_stream
+from fjordgraph.streaming.ingest import start_ingest_stream, start_upsert_stream
 
 from .conftest import assert_same_bag
 
@@ -264,7 +264,7 @@ def test_random_documents_read_as_plain_python_reads_them(spark, payloads):
     assert_same_bag(got_rows, exp_rows)
 
 
-@pytest.mark.parametrize("start", [start_ingest_stream])
+@pytest.mark.parametrize("start", [start_ingest_stream, start_upsert_stream])
 def test_streams_keep_flat_rows_between_their_outputs(spark, tmp_path, monkeypatch, start):
     # an invented forecast of one step, and a broken one
     step = '{"time": "2026-03-01T00:00:00Z", "data": {"instant": {"details": {"air_temperature": 1.5}}}}'
